@@ -33,16 +33,18 @@ def census_income(
     so the shuffle carries two cells per zip.
     """
     zip_cols = [c for c in sheet.columns if c.startswith(zip_prefix)]
-    rows = sheet.filter(F.col(label_col).isin(median_label, mean_label)).select(
-        label_col, *[F.col(c).cast("string") for c in zip_cols]
-    )
-    cells = rows.unpivot(label_col, zip_cols, "column_name", "cell")
+    # One stack() expression keeps the unpivot a single JVM-side projection;
+    # building thousands of Column objects from Python costs seconds.
+    pairs = ", ".join(f"'{c}', CAST(`{c}` AS STRING)" for c in zip_cols)
+    cells = sheet.filter(F.col(label_col).isin(median_label, mean_label)).selectExpr(
+        f"`{label_col}`", f"stack({len(zip_cols)}, {pairs}) AS (column_name, cell)")
     wide = cells.groupBy("column_name").agg(
         F.max(F.when(F.col(label_col) == median_label, F.col("cell"))).alias("median_text"),
         F.max(F.when(F.col(label_col) == mean_label, F.col("cell"))).alias("mean_text"),
     )
     # Zips without either labelled row still get a row of nulls.
-    all_zips = sheet.sparkSession.createDataFrame([(c,) for c in zip_cols], "column_name string")
+    names = ", ".join(f"'{c}'" for c in zip_cols)
+    all_zips = sheet.sparkSession.range(1).selectExpr(f"explode(array({names})) AS column_name")
     return all_zips.join(wide, "column_name", "left").select(
         F.substring(F.col("column_name"), len(zip_prefix) + 1, 1 << 20).alias("zip_code"),
         parse_plain_number("median_text", drop_commas=True).alias("median_income"),
