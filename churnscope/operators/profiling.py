@@ -89,11 +89,12 @@ def cardinality_profile(df: DataFrame) -> DataFrame:
     )
 
 
-def approx_cardinality_profile(df: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_cardinality_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct non-null values per column, one scan.
 
-    At ``rsd`` 0.005 the sketch has 2^16 registers per column, which keeps
-    the error well inside 5 % and small counts exact in practice.
+    At ``rsd`` 0.01 the sketch has 2^14 registers (about 13 KB) per column;
+    small counts fall in the sketch's linear-counting range and come out
+    exact in practice, large ones within a few percent.
     """
     stats = df.agg(*[F.approx_count_distinct(F.col(c), rsd).alias(f"_d{i}") for i, c in enumerate(df.columns)])
     items = [(F.lit(c), F.col(f"_d{i}").cast("long")) for i, c in enumerate(df.columns)]
