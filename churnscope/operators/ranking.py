@@ -9,7 +9,6 @@ each bucket. Results are exact and do not depend on partitioning.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,22 +16,26 @@ from pyspark.sql import functions as F
 
 from churnscope.session import cut_lineage
 
-ROWS_PER_BUCKET = 200_000
-
-
 def class_counts(df: DataFrame, class_cols: Sequence[str]) -> dict[tuple, int]:
     """Row count per class; one row per class reaches the driver."""
     return {tuple(r[c] for c in class_cols): r["count"] for r in df.groupBy(*class_cols).count().collect()}
 
 
+def default_buckets(df: DataFrame) -> int:
+    """Bucket count for bucketed ranks: a few per shuffle partition."""
+    return max(16, 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def rank_by_uniform(df: DataFrame, class_cols: Sequence[str], u: str, tiebreak: str,
-                    n_max: int, rows_per_bucket: int = ROWS_PER_BUCKET, name: str = "rank") -> DataFrame:
+                    buckets: int | None = None, name: str = "rank") -> DataFrame:
     """0-based rank within each class ordered by (``u``, ``tiebreak``).
 
     ``u`` must lie in [0, 1) and be close to uniform (a key hash), so
-    ``floor(u * B)`` gives buckets of equal expected size.
+    ``floor(u * B)`` gives buckets of equal expected size; each bucket is
+    ranked by its own window task and offset by the sizes of the buckets
+    before it. Nothing is collected to the driver.
     """
-    buckets = max(1, math.ceil(n_max / rows_per_bucket))
+    buckets = buckets or default_buckets(df)
     class_cols = list(class_cols)
     b = F.floor(F.col(u) * buckets).cast("int")
     data = df.withColumn("_bucket", b)

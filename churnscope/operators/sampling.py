@@ -9,7 +9,7 @@ is ever ranked inside a single task.
 from __future__ import annotations
 
 import math
-from fractions import Fraction
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,40 +18,31 @@ from churnscope.functions.columns import hash_uniform
 from churnscope.operators.ranking import class_counts, global_row_number, rank_by_uniform
 
 
-def round_half_up(fraction: float, n: int) -> int:
-    """round(fraction x n) with halves rounded up, in exact decimal arithmetic."""
-    f = Fraction(str(fraction)) * n
-    return math.floor(f + Fraction(1, 2))
-
-
 def stratified_split(df: DataFrame, label: str = "target", key: str = "customer_id",
                      cuts=(0.80, 0.95), names=("train", "dev", "test"), tag: str = "split") -> DataFrame:
     """Adds ``split``: within each class, rows ordered by the key hash take
-    the first round(0.80 n) as train, up to round(0.95 n) as dev, the rest test."""
-    counts = class_counts(df, [label])
-    if not counts:
-        return df.withColumn("split", F.lit(None).cast("string"))
-    ranked = rank_by_uniform(df.withColumn("_u", hash_uniform(tag, F.col(key))), [label], "_u", key,
-                             max(counts.values()), name="_rank")
-    bounds = {cls[0]: [round_half_up(c, n) for c in cuts] for cls, n in counts.items()}
-    expr = None
-    for cls, limits in bounds.items():
-        choice = F.lit(names[-1])
-        for limit, name in reversed(list(zip(limits, names))):
-            choice = F.when(F.col("_rank") < limit, F.lit(name)).otherwise(choice)
-        cond = F.col(label).eqNullSafe(F.lit(cls))
-        expr = F.when(cond, choice) if expr is None else expr.when(cond, choice)
-    return ranked.withColumn("split", expr).drop("_u", "_rank")
+    the first round(0.80 n) as train, up to round(0.95 n) as dev, the rest test.
+
+    Class sizes and cut positions are computed in Spark (one row per class,
+    broadcast back), so building the split runs no driver-side action.
+    """
+    counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("_n"))
+    bounds = counts.select(label, *[
+        F.floor(F.col("_n") * F.lit(Decimal(str(c))) + F.lit(Decimal("0.5"))).cast("long").alias(f"_cut{i}")
+        for i, c in enumerate(cuts)])
+    ranked = rank_by_uniform(df.withColumn("_u", hash_uniform(tag, F.col(key))), [label], "_u", key, name="_rank")
+    joined = ranked.join(F.broadcast(bounds), label)
+    choice = F.lit(names[-1])
+    for i in reversed(range(len(cuts))):
+        choice = F.when(F.col("_rank") < F.col(f"_cut{i}"), F.lit(names[i])).otherwise(choice)
+    return joined.withColumn("split", choice).drop("_u", "_rank", *[f"_cut{i}" for i in range(len(cuts))])
 
 
 def stratified_folds(df: DataFrame, label: str = "target", key: str = "customer_id", k: int = 5,
                      tag: str = "fold") -> DataFrame:
     """Adds ``fold`` = hash rank within class modulo ``k``; fold sizes within a
     class differ by at most one."""
-    counts = class_counts(df, [label])
-    n_max = max(counts.values()) if counts else 0
-    ranked = rank_by_uniform(df.withColumn("_u", hash_uniform(tag, F.col(key))), [label], "_u", key,
-                             n_max, name="_rank")
+    ranked = rank_by_uniform(df.withColumn("_u", hash_uniform(tag, F.col(key))), [label], "_u", key, name="_rank")
     return ranked.withColumn("fold", (F.col("_rank") % k).cast("int")).drop("_u", "_rank")
 
 
@@ -78,8 +69,7 @@ def stratified_sample(df: DataFrame, n: int = 32, label: str = "target", key: st
     quotas = class_quotas(counts, n)
     if not counts:
         return df
-    ranked = rank_by_uniform(df.withColumn("_u", hash_uniform(tag, F.col(key))), [label], "_u", key,
-                             max(counts.values()), name="_rank")
+    ranked = rank_by_uniform(df.withColumn("_u", hash_uniform(tag, F.col(key))), [label], "_u", key, name="_rank")
     quota = None
     for cls, q in quotas.items():
         cond = F.col(label).eqNullSafe(F.lit(cls))

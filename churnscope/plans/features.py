@@ -148,14 +148,14 @@ FROM split2 LEFT JOIN codes ON split2.internet_type = codes.v"""
 
 _STRUCT_SELECT = ("CASE WHEN offer IS NULL OR offer = 'None' THEN 'Offer wasn''t made' ELSE offer END AS offer, "
                   "CASE WHEN interntet_service = 'No' THEN 'No internet' ELSE internet_type END AS internet_type, "
-                  "round_even(TRY_CAST(trim(latitude) AS DOUBLE), 5) AS latitude, "
-                  "round_even(TRY_CAST(trim(longitude) AS DOUBLE), 5) AS longitude")
+                  "round_even(TRY_CAST(trim(latitude) AS DECIMAL(38,18)), 5)::DOUBLE AS latitude, "
+                  "round_even(TRY_CAST(trim(longitude) AS DECIMAL(38,18)), 5)::DOUBLE AS longitude")
 
 STANDARD_SCALE_SQL = f"""WITH {_TRAIN},
 t AS (SELECT customer_id, split, monthly_charge::DOUBLE AS monthly_charge, total_charges::DOUBLE AS total_charges,
              tenure_months::DOUBLE AS tenure_months,
-             round_even(TRY_CAST(trim(latitude) AS DOUBLE), 5) AS latitude,
-             round_even(TRY_CAST(trim(longitude) AS DOUBLE), 5) AS longitude FROM split),
+             round_even(TRY_CAST(trim(latitude) AS DECIMAL(38,18)), 5)::DOUBLE AS latitude,
+             round_even(TRY_CAST(trim(longitude) AS DECIMAL(38,18)), 5)::DOUBLE AS longitude FROM split),
 long AS (FROM t UNPIVOT INCLUDE NULLS (x FOR column_name IN
           (monthly_charge, total_charges, tenure_months, latitude, longitude))),
 st AS (SELECT column_name, avg(x) AS m, CASE WHEN coalesce(stddev_pop(x), 0) = 0 THEN 1 ELSE stddev_pop(x) END AS s
