@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnscope.operators.views import bounded_broadcast
+from churnscope.session import cut_lineage
 
 YES_NO_COLUMNS = [
     "senior", "married", "dependents", "reffered_friend", "phone_service", "multiple_lines",
@@ -29,11 +30,15 @@ ORDINAL_LEVELS = {**{c: ["No", "Yes"] for c in YES_NO_COLUMNS}, "contract": CONT
 
 
 class FittedModel:
-    """Small fitted state: JSON-able ``params`` and category ``tables``."""
+    """Small fitted state: JSON-able ``params`` and category ``tables``.
 
-    def __init__(self, params: dict, tables: dict[str, DataFrame] | None = None):
+    Tables are materialised when the model is built (fitting is an action),
+    so applying the model never recomputes the training rows.
+    """
+
+    def __init__(self, params: dict, tables: dict[str, DataFrame] | None = None, materialize: bool = True):
         self.params = params
-        self.tables = tables or {}
+        self.tables = {n: (cut_lineage(t) if materialize else t) for n, t in (tables or {}).items()}
 
     def save(self, path: str) -> None:
         spark = SparkSession.getActiveSession()
@@ -49,7 +54,7 @@ class FittedModel:
         meta = json.loads(spark.read.text(os.path.join(path, "meta")).first()[0])
         cls = MODEL_CLASSES[meta["class"]]
         tables = {n: spark.read.parquet(os.path.join(path, n)) for n in meta["tables"]}
-        return cls(meta["params"], tables)
+        return cls(meta["params"], tables, materialize=False)
 
 
 def _null_safe_join(df: DataFrame, table: DataFrame, col: str, key: str = "_value") -> DataFrame:

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.sources.census import census_income
-from churnscope.sources.tables import CUSTOMER_TABLES, read_sources
+from churnscope.session import work_dir
+from churnscope.sources.tables import CUSTOMER_TABLES, read_sources, table_path
 
 # A zip-level dimension is broadcast when it has at most this many rows
 # (the United States has about 42,000 zip codes).
@@ -88,27 +89,32 @@ def split_lat_long(df: DataFrame, col: str = "lat_long", sep: str = ",") -> Data
     })
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, upper_bound: DataFrame | None = None
+                      ) -> DataFrame:
     """Broadcast hint on ``df`` only after counting that it has at most ``max_rows``.
 
-    Beyond the bound the frame is returned unhinted and the planner uses a
-    shuffle join, with adaptive skew-join splitting of hot keys.
+    ``upper_bound`` may name a frame known to have at least as many rows as
+    ``df`` whose count is cheap (a plain Parquet scan, answered from file
+    footers). Beyond the bound the frame is returned unhinted and the
+    planner uses a shuffle join, with adaptive skew-join splitting of hot keys.
     """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    probe = upper_bound if upper_bound is not None else df
+    return F.broadcast(df) if probe.limit(max_rows + 1).count() <= max_rows else df
 
 
 class CustomerTables:
     """The six sources of one data folder, deduplicated and ready to join."""
 
-    def __init__(self, tables: dict[str, DataFrame]):
+    def __init__(self, tables: dict[str, DataFrame], income: DataFrame | None = None):
         self.raw = tables
         self.base = {t: unique_by_key(tables[t], "customer_id") for t in CUSTOMER_TABLES}
         self.population = rekey_population(tables["zip_population"])
-        self.income = census_income(tables["census_sheet"])
+        self.income = census_income(tables["census_sheet"]) if income is None else income
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str) -> "CustomerTables":
-        return cls(read_sources(spark, data_dir))
+        tables = read_sources(spark, data_dir, [*CUSTOMER_TABLES, "zip_population"])
+        return cls(tables, income_table(spark, data_dir))
 
     def joined(self, with_income: bool) -> DataFrame:
         demo = self.base["demographics"]
@@ -120,7 +126,8 @@ class CustomerTables:
             .join(svc, "customer_id", "left")
             .join(status, "customer_id", "left")
         )
-        df = df.join(bounded_broadcast(self.population), "zip_code", "left")
+        # Re-keying never adds rows, so the raw table's count bounds it.
+        df = df.join(bounded_broadcast(self.population, upper_bound=self.raw["zip_population"]), "zip_code", "left")
         if with_income:
             df = df.join(bounded_broadcast(self.income), "zip_code", "left")
         return df
@@ -150,3 +157,23 @@ def register_views(tables: CustomerTables, prefix: str = "v_") -> list[str]:
         build(tables).createOrReplaceTempView(view)
         names.append(view)
     return names
+
+
+def income_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The census income table of ``data_dir``, reshaped once and reused.
+
+    The sheet is zip-level (its size does not grow with customers) but wide,
+    so reshaping it costs more planning than running. The result is written
+    under the shared work folder, keyed by the sheet's path, size and
+    modification time, and later jobs read that small table instead.
+    """
+    path = table_path(data_dir, "census_sheet")
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    status = fs.getFileStatus(hpath)
+    out = work_dir(spark, "income", path, str(status.getLen()), str(status.getModificationTime()))
+    marker = jvm.org.apache.hadoop.fs.Path(f"{out}/_SUCCESS")
+    if not marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker):
+        census_income(spark.read.parquet(path)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)

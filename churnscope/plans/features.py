@@ -14,6 +14,7 @@ from churnscope.operators import cleaning, features, sampling
 from churnscope.operators.profiling import long_values
 from churnscope.plans.splits import SPLIT_CTES
 from churnscope.plans.views import COHORT_SQL, full
+from churnscope.session import cut_lineage
 
 SCALE_COLUMNS = ["monthly_charge", "total_charges", "tenure_months", "latitude", "longitude"]
 TARGET_ENCODE_COLUMNS = ["city", "offer", "internet_type"]
@@ -26,7 +27,8 @@ def prepared(spark: SparkSession, data_dir: str, extra=("age",)) -> DataFrame:
     feats = cleaning.prepare_features(view)
     if extra:
         feats = feats.join(cleaning.filter_cohort(view).select("customer_id", *extra), "customer_id")
-    return sampling.stratified_split(feats)
+    # Fits and applications both reread this table, so it is materialised once.
+    return cut_lineage(sampling.stratified_split(feats))
 
 
 def _fit_apply(spark, data_dir, fit, out_cols, mask_age=False):
