@@ -100,6 +100,23 @@ def segment_profile(spark: SparkSession, data_dir: str, segment: str = "contract
     return profiling.segment_profile(cohort(spark, data_dir), segment, columns)
 
 
+def lowess_trend(spark: SparkSession, data_dir: str, column: str = "tenure_months") -> DataFrame:
+    """Churn rate per value of ``column`` smoothed by robust LOWESS (span 2/3, 3 passes)."""
+    from churnscope.operators.smoothing import rate_trend
+
+    return rate_trend(cohort(spark, data_dir), column)
+
+
+def k_prototypes(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Five customer segments on mixed numeric and categorical columns."""
+    from churnscope.operators.clustering import k_prototypes as cluster
+
+    rows = cohort(spark, data_dir)
+    out = cluster(rows, ["tenure_months", "monthly_charge", "cltv", "avg_monthly_gb_download"],
+                  ["contract", "internet_type", "payment_method", "offer"], k=k)
+    return out.select("customer_id", "cluster", "cost")
+
+
 def top_revenue_customers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` highest-revenue customers; Spark plans this as a per-task
     top-k followed by one merge of k rows per task."""
