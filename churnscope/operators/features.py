@@ -254,7 +254,11 @@ def target_encode(train: DataFrame, cols: Sequence[str], label: str = "target",
         tables[col] = overall.select("_value", _shrunk(F.col("_tn"), F.col("_ts"), F.col("_tq"), F.lit(m),
                                                        F.lit(v)).alias("encoded"))
         grid = overall.select("_value", F.explode(F.array(*[F.lit(f) for f in fold_ids])).alias("_fold"))
-        oof = (grid.join(by_fold, ["_value", "_fold"], "left").join(overall, "_value")
+        fold_stats = by_fold.select(F.col("_value").alias("_bv"), F.col("_fold").alias("_bf"), "_n", "_s", "_q")
+        totals_c = overall.select(F.col("_value").alias("_ov"), "_tn", "_ts", "_tq")
+        # Null is a category, so every join on the category is null-safe.
+        oof = (grid.join(fold_stats, F.col("_value").eqNullSafe(F.col("_bv")) & (F.col("_fold") == F.col("_bf")), "left")
+               .join(totals_c, F.col("_value").eqNullSafe(F.col("_ov")))
                .join(F.broadcast(fold_means), "_fold")
                .select("_value", "_fold", (F.col("_tn") - F.coalesce(F.col("_n"), F.lit(0))).alias("_on"),
                        (F.col("_ts") - F.coalesce(F.col("_s"), F.lit(0.0))).alias("_os"),

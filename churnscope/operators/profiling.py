@@ -89,16 +89,23 @@ def cardinality_profile(df: DataFrame) -> DataFrame:
     )
 
 
-def approx_cardinality_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-null values per column, one scan.
-
-    At ``rsd`` 0.01 the sketch has 2^14 registers (about 13 KB) per column;
-    small counts fall in the sketch's linear-counting range and come out
-    exact in practice, large ones within a few percent.
-    """
-    stats = df.agg(*[F.approx_count_distinct(F.col(c), rsd).alias(f"_d{i}") for i, c in enumerate(df.columns)])
-    items = [(F.lit(c), F.col(f"_d{i}").cast("long")) for i, c in enumerate(df.columns)]
-    return _explode_stats(stats, items, ["column_name", "approx_distinct"])
+def approx_cardinality_profile(df: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
+    """Distinct non-null values per column: a HyperLogLog++ estimate (2^14
+    registers per column, one scan), then an exact count for the columns
+    whose estimate is below ``exact_below``. Those columns have few values,
+    so the exact pass aggregates to a handful of groups per task."""
+    est = df.agg(*[F.approx_count_distinct(F.col(c), rsd).alias(f"_d{i}") for i, c in enumerate(df.columns)]).first()
+    small = [c for i, c in enumerate(df.columns) if est[f"_d{i}"] < exact_below]
+    spark = df.sparkSession
+    approx = spark.createDataFrame([(c, int(est[f"_d{i}"])) for i, c in enumerate(df.columns) if c not in small],
+                                   "column_name string, approx_distinct bigint")
+    if not small:
+        return approx
+    exact = long_values(df, small).filter(F.col("value").isNotNull()).groupBy("column_name", "value").count()
+    exact = exact.groupBy("column_name").agg(F.count(F.lit(1)).cast("long").alias("approx_distinct"))
+    missing = spark.createDataFrame([(c, 0) for c in small], "column_name string, approx_distinct bigint")
+    exact = missing.join(exact, "column_name", "left_anti").unionByName(exact)
+    return approx.unionByName(exact)
 
 
 def value_counts(df: DataFrame, column: str) -> DataFrame:
