@@ -118,7 +118,7 @@ def prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.prepare_features(full(spark, data_dir))
 
 
-# --- Reference SQL ---------------------------------------------------------
+# --- The same results in SQL (checked against DuckDB by the tests) ---
 
 _TRAIN = f"{SPLIT_CTES},\ntrain AS (SELECT * FROM split WHERE split = 'train')"
 

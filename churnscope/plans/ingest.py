@@ -70,7 +70,7 @@ def validate_scoring_input(spark: SparkSession, data_dir: str, out_dir: str | No
     return integrity.validation_summary(inbox)
 
 
-# --- Reference SQL ---------------------------------------------------------
+# --- The same results in SQL (checked against DuckDB by the tests) ---
 
 
 def _key_sql(table: str, key: str, cols: str = "*") -> str:

@@ -107,7 +107,7 @@ def compare_distributions(spark: SparkSession, data_dir: str, bins: int = 20) ->
     return counts.withColumn("share", F.col("rows") / F.sum("rows").over(Window.partitionBy("variant")))
 
 
-# --- Reference SQL ---------------------------------------------------------
+# --- The same results in SQL (checked against DuckDB by the tests) ---
 
 _SCORED = f"""{COHORT_SQL},
 scored AS (SELECT *, churn_score / 100.0 AS score, target AS label FROM cohort WHERE churn_score IS NOT NULL)"""

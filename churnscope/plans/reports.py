@@ -129,7 +129,7 @@ def top_revenue_customers(spark: SparkSession, data_dir: str, k: int = 10) -> Da
         "customer_id", "total_revenue", "contract", "churn_label")
 
 
-# --- Reference SQL ---------------------------------------------------------
+# --- The same results in SQL (checked against DuckDB by the tests) ---
 
 _NUMERIC_FULL = ["age", "number_of_dependents", "zip_population", "median_income", "mean_income",
                  "n_refferals", "tenure_months", "avg_monthly_gb_download", "monthly_charge",

@@ -61,7 +61,7 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# --- Reference SQL ---------------------------------------------------------
+# --- The same results in SQL (checked against DuckDB by the tests) ---
 
 
 def _u(tag: str, key: str = "customer_id") -> str:

@@ -71,7 +71,7 @@ def export_full_view_csv(spark: SparkSession, data_dir: str, out_dir: str | None
     return files.read_csv(spark, out, view.schema)
 
 
-# --- Reference SQL ---------------------------------------------------------
+# --- The same results in SQL (checked against DuckDB by the tests) ---
 
 PLAIN_NUMBER_SQL = r"'^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$'"
 

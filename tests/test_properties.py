@@ -197,3 +197,17 @@ def test_saved_model_reloads_with_identical_scores(spark, small_dir):
     after = reloaded.score(rows).select("customer_id", "probability").toPandas().sort_values("customer_id")
     assert before["customer_id"].tolist() == after["customer_id"].tolist()
     assert (abs(before["probability"].to_numpy() - after["probability"].to_numpy()) < 1e-12).all()
+
+
+def test_phik_recovers_bivariate_normal_correlation():
+    import numpy as np
+
+    from churnscope.operators.association import _phik_pair
+
+    rng = np.random.default_rng(0)
+    for rho in (0.0, 0.5, 0.8):
+        z = rng.multivariate_normal([0, 0], [[1, rho], [rho, 1]], size=100000)
+        a, b = np.digitize(z[:, 0], [-1, 0, 1]), np.digitize(z[:, 1], [-0.5, 0.5])
+        t = pd.DataFrame({"l1": a.astype(str), "l2": b.astype(str)}).value_counts().reset_index(name="o")
+        t["var_1"], t["var_2"] = "x", "y"
+        assert abs(_phik_pair(t).iloc[0]["phik"] - rho) < 0.02
