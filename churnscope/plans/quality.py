@@ -92,8 +92,9 @@ def compare_distributions(spark: SparkSession, data_dir: str, bins: int = 20) ->
     filled = median.transform(data, suffix="_filled")
     variants = F.explode(F.array(
         F.struct(F.lit("original").alias("variant"), F.col("age_NA").cast("double").alias("value")),
-        F.struct(F.lit("imputed"), F.col("age_NA_filled").cast("double")),
-        F.struct(F.lit("imputed_only"), F.when(F.col("masked"), F.col("age_NA_filled")).cast("double")),
+        F.struct(F.lit("imputed").alias("variant"), F.col("age_NA_filled").cast("double").alias("value")),
+        F.struct(F.lit("imputed_only").alias("variant"),
+                 F.when(F.col("masked"), F.col("age_NA_filled")).cast("double").alias("value")),
     ))
     long = filled.select(variants.alias("v")).select("v.variant", "v.value").filter(F.col("value").isNotNull())
     lo, hi = value_range(long, "value")
@@ -223,3 +224,26 @@ mstat AS (SELECT model, split, count(*)::BIGINT AS rows,
        FROM sm GROUP BY model, split)
 SELECT mstat.model, mstat.split, rows, accuracy, f1, roc_auc, log_loss
 FROM mstat LEFT JOIN auc ON mstat.model = auc.model AND mstat.split = auc.split"""
+
+_MASKED = f"""{SPLIT_CTES},
+mk AS (SELECT *, (('0x' || substr(md5('42:mask:' || customer_id), 1, 13))::BIGINT / 4503599627370496.0) AS u_mask
+       FROM split),
+m AS (SELECT *, CASE WHEN u_mask < 0.2 THEN NULL ELSE age END AS age_NA,
+             (u_mask < 0.2 AND age IS NOT NULL) AS masked FROM mk),
+med AS (SELECT quantile_cont(age_NA::DOUBLE, 0.5) AS med FROM m WHERE split = 'train')"""
+
+IMPUTATION_ERROR_SQL = f"""WITH {_MASKED},
+h AS (SELECT age, med - age AS err FROM m, med WHERE split = 'train' AND masked),
+b AS (SELECT CASE WHEN age <= 30 THEN '<=30' WHEN age <= 60 THEN '31-60' ELSE '>60' END AS band, err FROM h
+      UNION ALL SELECT 'all', err FROM h)
+SELECT 'median' AS method, band, count(*)::BIGINT AS rows, sqrt(avg(err * err)) AS rmse, avg(abs(err)) AS mae
+FROM b GROUP BY band"""
+
+COMPARE_DISTRIBUTIONS_SQL = f"""WITH {_MASKED},
+v AS (SELECT 'original' AS variant, age_NA::DOUBLE AS value FROM m WHERE age_NA IS NOT NULL
+      UNION ALL SELECT 'imputed', coalesce(age_NA::DOUBLE, med) FROM m, med
+      UNION ALL SELECT 'imputed_only', med FROM m, med WHERE masked),
+r AS (SELECT min(value) AS lo, max(value) AS hi FROM v)
+SELECT variant, CASE WHEN hi = lo THEN 0 ELSE least(greatest(floor((value - lo) / ((hi - lo) / 20))::INTEGER, 0), 19)
+       END AS bin, count(*)::BIGINT AS rows, count(*) / sum(count(*)) OVER (PARTITION BY variant) AS share
+FROM v, r GROUP BY 1, 2"""
