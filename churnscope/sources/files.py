@@ -10,9 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+# Text is kept exactly: no trimming; an unquoted empty field is null and a
+# quoted empty field ("") is the empty string.
+_KEEP_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_NULL_MARK = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, **options) -> DataFrame:
     """Reads headered CSV under ``schema``. A missing path is an error."""
-    reader = spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE")
+    reader = (spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE")
+              .options(**_KEEP_TEXT).option("nullValue", _NULL_MARK).option("emptyValue", ""))
     for k, v in options.items():
         reader = reader.option(k, v)
     return reader.csv(path)
@@ -21,7 +28,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, **options) ->
 def write_csv(df: DataFrame, path: str, **options) -> None:
     """Writes headered CSV, replacing ``path``. Nulls become empty fields;
     decimals keep their declared scale (money with two decimals)."""
-    writer = df.write.mode("overwrite").option("header", True)
+    writer = df.write.mode("overwrite").option("header", True).options(**_KEEP_TEXT).option("emptyValue", '""')
     for k, v in options.items():
         writer = writer.option(k, v)
     writer.csv(path)

@@ -7,6 +7,7 @@ from oracle import assert_same, duck
 
 CASES = [
     (views.full_view, views.FULL_VIEW_SQL),
+    (views.export_full_view_csv, views.FULL_VIEW_SQL),
     (views.master_view, views.MASTER_VIEW_SQL),
     (views.geo_view, views.GEO_VIEW_SQL),
     (views.census_income, views.CENSUS_INCOME_SQL),
