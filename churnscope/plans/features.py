@@ -160,9 +160,9 @@ t AS (SELECT customer_id, split, monthly_charge::DOUBLE AS monthly_charge, total
              round_even(TRY_CAST(trim(longitude) AS DECIMAL(38,18)), 5)::DOUBLE AS longitude FROM split),
 long AS (FROM t UNPIVOT INCLUDE NULLS (x FOR column_name IN
           (monthly_charge, total_charges, tenure_months, latitude, longitude))),
-st AS (SELECT column_name, avg(x) AS m, CASE WHEN coalesce(stddev_pop(x), 0) = 0 THEN 1 ELSE stddev_pop(x) END AS s
+scale_stats AS (SELECT column_name, avg(x) AS m, CASE WHEN coalesce(stddev_pop(x), 0) = 0 THEN 1 ELSE stddev_pop(x) END AS s
        FROM long WHERE split = 'train' GROUP BY column_name)
-SELECT customer_id, long.column_name, (x - m) / s AS scaled FROM long JOIN st ON long.column_name = st.column_name"""
+SELECT customer_id, long.column_name, (x - m) / s AS scaled FROM long JOIN scale_stats ON long.column_name = scale_stats.column_name"""
 
 QUANTILE_BIN_SQL = f"""WITH {_TRAIN},
 e AS (SELECT list_sort(list_distinct(quantile_cont(age::DOUBLE, [0, 1/6, 2/6, 3/6, 4/6, 5/6, 1]))) AS edges

@@ -185,8 +185,8 @@ def test_validation_rejects_untypable_rows(spark):
     df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in cols))
     valid, rejected = validate_input(df)
     assert sorted(r[0] for r in valid.collect()) == ["a", "c"]
-    assert sorted((r["customer_id"], r["failed_column"]) for r in rejected.collect()) == [
-        (None, "customer_id"), ("b", "monthly_charge")]
+    got = sorted(((r["customer_id"] or ""), r["failed_column"]) for r in rejected.collect())
+    assert got == [("", "customer_id"), ("b", "monthly_charge")]
 
 
 def test_saved_model_reloads_with_identical_scores(spark, small_dir):
