@@ -91,21 +91,23 @@ def cardinality_profile(df: DataFrame) -> DataFrame:
 
 def approx_cardinality_profile(df: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
     """Distinct non-null values per column: a HyperLogLog++ estimate (2^14
-    registers per column, one scan), then an exact count for the columns
-    whose estimate is below ``exact_below``. Those columns have few values,
-    so the exact pass aggregates to a handful of groups per task."""
-    est = df.agg(*[F.approx_count_distinct(F.col(c), rsd).alias(f"_d{i}") for i, c in enumerate(df.columns)]).first()
-    small = [c for i, c in enumerate(df.columns) if est[f"_d{i}"] < exact_below]
+    registers, one sketch per column group of an unpivoted scan), then an
+    exact count for the columns whose estimate is below ``exact_below``.
+    Those columns have few values, so the exact pass aggregates to a handful
+    of groups per task."""
+    long = long_values(df, df.columns).filter(F.col("value").isNotNull())
+    est = long.groupBy("column_name").agg(F.approx_count_distinct("value", rsd).cast("long").alias("approx_distinct"))
+    est = est.persist()
+    small = [r[0] for r in est.filter(F.col("approx_distinct") < exact_below).select("column_name").collect()]
     spark = df.sparkSession
-    approx = spark.createDataFrame([(c, int(est[f"_d{i}"])) for i, c in enumerate(df.columns) if c not in small],
-                                   "column_name string, approx_distinct bigint")
+    everything = spark.createDataFrame([(c,) for c in df.columns], "column_name string")
+    approx = everything.join(est, "column_name", "left").select(
+        "column_name", F.coalesce("approx_distinct", F.lit(0).cast("long")).alias("approx_distinct"))
     if not small:
         return approx
-    exact = long_values(df, small).filter(F.col("value").isNotNull()).groupBy("column_name", "value").count()
-    exact = exact.groupBy("column_name").agg(F.count(F.lit(1)).cast("long").alias("approx_distinct"))
-    missing = spark.createDataFrame([(c, 0) for c in small], "column_name string, approx_distinct bigint")
-    exact = missing.join(exact, "column_name", "left_anti").unionByName(exact)
-    return approx.unionByName(exact)
+    exact = (long.filter(F.col("column_name").isin(small)).groupBy("column_name", "value").count()
+             .groupBy("column_name").agg(F.count(F.lit(1)).cast("long").alias("approx_distinct")))
+    return approx.join(exact.select("column_name"), "column_name", "left_anti").unionByName(exact)
 
 
 def value_counts(df: DataFrame, column: str) -> DataFrame:
