@@ -50,11 +50,14 @@ def k_prototypes(df: DataFrame, numeric: Sequence[str], categorical: Sequence[st
             cluster = F.when(cs[j] == best, F.lit(j)).otherwise(cluster)
         assigned = data.withColumn("cluster", cluster.cast("int")).withColumn("cost", best)
         means = assigned.groupBy("cluster").agg(*[F.avg(f"_z_{c}").alias(c) for c in numeric]).collect()
-        modes = {}
-        for c in categorical:
-            counts = assigned.groupBy("cluster", f"_c_{c}").count()
-            top = counts.groupBy("cluster").agg(F.max(F.struct("count", F.col(f"_c_{c}"))).alias("_t")).collect()
-            modes[c] = {r["cluster"]: r["_t"][1] for r in top}
+        # Modes of every categorical column in one aggregation over an unpivot.
+        cells = F.explode(F.array(*[F.struct(F.lit(c).alias("col"), F.col(f"_c_{c}").alias("val"))
+                                    for c in categorical]))
+        counts = assigned.select("cluster", cells.alias("cell")).groupBy("cluster", "cell.col", "cell.val").count()
+        top = counts.groupBy("cluster", "col").agg(F.max(F.struct("count", "val")).alias("_t")).collect()
+        modes = {c: {} for c in categorical}
+        for r in top:
+            modes[r["col"]][r["cluster"]] = r["_t"][1]
         new = []
         for j, (num, cat) in enumerate(protos):
             m = next((r for r in means if r["cluster"] == j), None)
