@@ -1,6 +1,6 @@
 """Churn classifiers: preprocessing, training, scoring and persistence.
 
-``Preprocessor.fit`` learns every statistic from training rows only and
+``fit_preprocessor`` learns every statistic from training rows only and
 returns a ``PreprocessorModel`` whose state is small JSON parameters plus
 Parquet tables (kept cities, target encodings, training coordinates). The
 classifier is a Spark ML ``GBTClassifier`` weighted by the class balance;
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from churnscope.functions.columns import is_yes
 from churnscope.operators import features, geo
-from churnscope.operators.features import FittedModel, MedianModel, RareCategoryModel, TargetEncoderModel
+from churnscope.operators.features import FittedModel, MedianModel, TargetEncoderModel
 from churnscope.session import cut_lineage
 
 PAYMENT_METHODS = ["Bank Withdrawal", "Credit Card", "Mailed Check"]
@@ -32,10 +32,6 @@ NUMERIC_INPUTS = [
     "median_income", "n_refferals", "total_charges", "total_refunds", "total_long_dist_charges",
     "number_of_dependents", "total_extra_data_charges", "zip_population",
 ]
-ORDINAL_INPUTS = [
-    "internet_type_code", "dependents", "reffered_friend", "premium_support", "multiple_lines", "online_security",
-    "online_backup", "device_prot_plan", "streaming_tv", "streaming_movies", "paperless_billing", "contract",
-]
 # Model input columns, in order.
 FEATURES = [
     "internet_type", "dependents", "reffered_friend", "premium_support", "multiple_lines", "online_security",

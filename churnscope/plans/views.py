@@ -9,7 +9,6 @@ them on DuckDB and compares.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from churnscope.operators import cleaning, views
 from churnscope.session import work_dir

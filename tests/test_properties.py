@@ -1,7 +1,6 @@
 """Laws and brute-force checks for operators without a SQL statement."""
 
 import math
-import os
 import tempfile
 
 import pandas as pd
