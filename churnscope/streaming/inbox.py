@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnscope.operators.integrity import validate_input
+from churnscope.operators.views import bounded_broadcast
 from churnscope.session import cut_lineage
 
 LANDING_DAY = r"landing/scoring/(\d{4}-\d{2}-\d{2})"
@@ -131,14 +132,15 @@ class InboxStream:
             batch_first = batch_first.join(prev_first, "source_file", "left").select(
                 "source_file", F.least(F.col("first_arrived"), F.col("_prev")).alias("first_arrived"))
         self._write(batch_first, "registry", batch_id)
-        firsts = batch.join(F.broadcast(self.spark.read.parquet(f"{self.path('registry')}/batch_id={batch_id}")),
-                            "source_file").filter(first_landing_flag(F.col("arrived_at"), F.col("first_arrived")))
+        registry = self.spark.read.parquet(f"{self.path('registry')}/batch_id={batch_id}")
+        # One row per file of the batch: broadcast only below the row bound.
+        firsts = batch.join(bounded_broadcast(registry), "source_file").filter(first_landing_flag(F.col("arrived_at"), F.col("first_arrived")))
         firsts = firsts.select(*batch.columns).distinct()
         prev_clean_raw = self._previous("clean_raw", batch_id)
         if prev_clean_raw is not None:
             # Rows already written by an earlier batch (a first landing that
             # straddled two batches); compared null-safely on every column.
-            earlier = prev_clean_raw.join(F.broadcast(batch_first.select("source_file")), "source_file",
+            earlier = prev_clean_raw.join(bounded_broadcast(registry.select("source_file")), "source_file",
                                           "left_semi").select(*[F.col(c).alias(f"_p_{c}") for c in batch.columns])
             same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_p_{c}")) for c in batch.columns])
             firsts = firsts.join(earlier, same, "left_anti")
@@ -182,7 +184,7 @@ def upsert_latest(target_path: str, incoming: DataFrame, key: str = "customer_id
     rows = incoming.withColumn("bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
     try:
         current = spark.read.parquet(target_path)
-        touched = rows.select("bucket").distinct()
+        touched = rows.select("bucket").distinct()  # at most ``buckets`` rows
         current = current.join(F.broadcast(touched), "bucket", "left_semi")
         merged_input = current.unionByName(rows)
     except Exception:
