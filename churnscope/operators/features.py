@@ -197,28 +197,36 @@ def quantile_bin(train: DataFrame, col: str, q: int = 6) -> QuantileBinModel:
 
 
 class TargetEncoderModel(FittedModel):
-    """Shrunk category means of the label (Micci-Barreca, 2001)."""
+    """Shrunk category means of the label (Micci-Barreca, 2001).
+
+    Tables: ``encoded`` (column_name, _value, encoded) from all training rows,
+    ``oof`` (column_name, _value, _fold, encoded) from the other folds, and
+    ``__fold_means`` (_fold, _m) for categories unseen in the other folds.
+    """
+
+    def _table(self, name: str, col: str) -> DataFrame:
+        return self.tables[name].filter(F.col("column_name") == col).drop("column_name")
 
     def transform(self, df: DataFrame, suffix: str = "_te") -> DataFrame:
         out = df
         for col in self.params["cols"]:
-            table = self.tables[col].select("_value", F.col("encoded").alias("_enc"))
-            out = _null_safe_join(out, table, col).withColumn(
-                f"{col}{suffix}", F.coalesce(F.col("_enc"), F.lit(self.params["means"][col]))).drop("_enc")
+            table = self._table("encoded", col).select("_value", F.col("encoded").alias("_enc"))
+            out = out.join(bounded_broadcast(table), F.col(col).cast("string").eqNullSafe(F.col("_value")), "left")
+            out = out.withColumn(f"{col}{suffix}", F.coalesce(F.col("_enc"), F.lit(self.params["means"][col]))
+                                 ).drop("_value", "_enc")
         return out
 
     def transform_out_of_fold(self, train: DataFrame, suffix: str = "_te") -> DataFrame:
         """Training rows encoded from the statistics of the other folds."""
-        out = train
+        fold = self.params["fold_col"]
+        means = self.tables["__fold_means"].select(F.col("_fold").alias("_mf"), F.col("_m").alias("_mm"))
+        out = train.join(F.broadcast(means), F.col(fold) == F.col("_mf"), "left")
         for col in self.params["cols"]:
-            table = self.tables[f"{col}__oof"]
-            joined = out.join(F.broadcast(table), F.col(col).eqNullSafe(F.col("_value")) &
-                              (F.col(self.params["fold_col"]) == F.col("_fold")), "left")
-            means = self.tables["__fold_means"].select(F.col("_fold").alias("_mf"), F.col("_m").alias("_mm"))
-            joined = joined.join(F.broadcast(means), F.col(self.params["fold_col"]) == F.col("_mf"), "left")
-            out = joined.withColumn(f"{col}{suffix}", F.coalesce(F.col("encoded"), F.col("_mm"))).drop(
-                "_value", "_fold", "encoded", "_mf", "_mm")
-        return out
+            table = self._table("oof", col).select("_value", "_fold", F.col("encoded").alias("_enc"))
+            cond = F.col(col).cast("string").eqNullSafe(F.col("_value")) & (F.col(fold) == F.col("_fold"))
+            out = out.join(bounded_broadcast(table), cond, "left").withColumn(
+                f"{col}{suffix}", F.coalesce(F.col("_enc"), F.col("_mm"))).drop("_value", "_fold", "_enc")
+        return out.drop("_mf", "_mm")
 
 
 def _shrunk(n_c: Column, s_c: Column, q_c: Column, m: Column, v: Column) -> Column:
@@ -232,7 +240,12 @@ def _shrunk(n_c: Column, s_c: Column, q_c: Column, m: Column, v: Column) -> Colu
 
 def target_encode(train: DataFrame, cols: Sequence[str], label: str = "target", fold_col: str = "fold") -> TargetEncoderModel:
     """Fits per-category label statistics on training rows, overall and per
-    fold, so training rows can be encoded out of fold (total minus fold)."""
+    fold, so training rows can be encoded out of fold (total minus fold).
+
+    All columns are counted in one aggregation over an unpivot of
+    (column, category, fold); the tables kept have one row per category
+    (per fold for the out-of-fold table). Null is a category.
+    """
     y = F.col(label).cast("double")
     totals = train.agg(F.count(F.lit(1)).alias("n"), F.sum(y).alias("s"), F.sum(y * y).alias("q")).first()
     n, s, q = totals["n"], totals["s"] or 0.0, totals["q"] or 0.0
@@ -240,32 +253,38 @@ def target_encode(train: DataFrame, cols: Sequence[str], label: str = "target",
     v = q / n - m * m if n else 0.0
     per_fold = train.groupBy(F.col(fold_col).alias("_fold")).agg(
         F.count(F.lit(1)).alias("_fn"), F.sum(y).alias("_fs"), F.sum(y * y).alias("_fq"))
-    other = per_fold.select("_fold", (F.lit(n) - F.col("_fn")).alias("_on"), (F.lit(s) - F.col("_fs")).alias("_os"),
-                            (F.lit(q) - F.col("_fq")).alias("_oq"))
-    fold_means = other.select("_fold", (F.col("_os") / F.col("_on")).alias("_m"),
-                              (F.col("_oq") / F.col("_on") - F.pow(F.col("_os") / F.col("_on"), 2)).alias("_v"))
-    tables = {"__fold_means": fold_means}
-    fold_ids = [r[0] for r in per_fold.select("_fold").collect()]  # one row per fold
-    for col in cols:
-        by_fold = train.groupBy(F.col(col).alias("_value"), F.col(fold_col).alias("_fold")).agg(
-            F.count(F.lit(1)).alias("_n"), F.sum(y).alias("_s"), F.sum(y * y).alias("_q"))
-        overall = by_fold.groupBy("_value").agg(F.sum("_n").alias("_tn"), F.sum("_s").alias("_ts"),
-                                                F.sum("_q").alias("_tq"))
-        tables[col] = overall.select("_value", _shrunk(F.col("_tn"), F.col("_ts"), F.col("_tq"), F.lit(m),
-                                                       F.lit(v)).alias("encoded"))
-        grid = overall.select("_value", F.explode(F.array(*[F.lit(f) for f in fold_ids])).alias("_fold"))
-        fold_stats = by_fold.select(F.col("_value").alias("_bv"), F.col("_fold").alias("_bf"), "_n", "_s", "_q")
-        totals_c = overall.select(F.col("_value").alias("_ov"), "_tn", "_ts", "_tq")
-        # Null is a category, so every join on the category is null-safe.
-        oof = (grid.join(fold_stats, F.col("_value").eqNullSafe(F.col("_bv")) & (F.col("_fold") == F.col("_bf")), "left")
-               .join(totals_c, F.col("_value").eqNullSafe(F.col("_ov")))
-               .join(F.broadcast(fold_means), "_fold")
-               .select("_value", "_fold", (F.col("_tn") - F.coalesce(F.col("_n"), F.lit(0))).alias("_on"),
-                       (F.col("_ts") - F.coalesce(F.col("_s"), F.lit(0.0))).alias("_os"),
-                       (F.col("_tq") - F.coalesce(F.col("_q"), F.lit(0.0))).alias("_oq"), "_m", "_v"))
-        tables[f"{col}__oof"] = oof.filter(F.col("_on") > 0).select(
-            "_value", "_fold", _shrunk(F.col("_on"), F.col("_os"), F.col("_oq"), F.col("_m"), F.col("_v")).alias("encoded"))
-    return TargetEncoderModel({"cols": list(cols), "means": {c: m for c in cols}, "fold_col": fold_col}, tables)
+    fold_means = per_fold.select(
+        "_fold", ((F.lit(s) - F.col("_fs")) / (F.lit(n) - F.col("_fn"))).alias("_m"),
+        ((F.lit(q) - F.col("_fq")) / (F.lit(n) - F.col("_fn"))
+         - F.pow((F.lit(s) - F.col("_fs")) / (F.lit(n) - F.col("_fn")), 2)).alias("_v"))
+    fold_means = cut_lineage(fold_means)
+    fold_ids = [r[0] for r in fold_means.select("_fold").collect()]  # one row per fold
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("_value"))
+                                for c in cols]))
+    stats = train.select(F.col(fold_col).alias("_fold"), y.alias("_y"), cells.alias("c")).groupBy(
+        "c.column_name", "c._value", "_fold").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("_y").alias("_s"), F.sum(F.col("_y") * F.col("_y")).alias("_q"))
+    stats = cut_lineage(stats)
+    overall = stats.groupBy("column_name", "_value").agg(
+        F.sum("_n").alias("_tn"), F.sum("_s").alias("_ts"), F.sum("_q").alias("_tq"))
+    encoded = overall.select("column_name", "_value",
+                             _shrunk(F.col("_tn"), F.col("_ts"), F.col("_tq"), F.lit(m), F.lit(v)).alias("encoded"))
+    grid = overall.withColumn("_fold", F.explode(F.array(*[F.lit(f) for f in fold_ids])))
+    by_fold = stats.select(F.col("column_name").alias("_bc"), F.col("_value").alias("_bv"),
+                           F.col("_fold").alias("_bf"), "_n", "_s", "_q")
+    # Null is a category, so every join on the category is null-safe.
+    oof = (grid.join(by_fold, (F.col("column_name") == F.col("_bc")) & F.col("_value").eqNullSafe(F.col("_bv"))
+                     & (F.col("_fold") == F.col("_bf")), "left")
+           .join(F.broadcast(fold_means), "_fold")
+           .select("column_name", "_value", "_fold",
+                   (F.col("_tn") - F.coalesce(F.col("_n"), F.lit(0))).alias("_on"),
+                   (F.col("_ts") - F.coalesce(F.col("_s"), F.lit(0.0))).alias("_os"),
+                   (F.col("_tq") - F.coalesce(F.col("_q"), F.lit(0.0))).alias("_oq"), "_m", "_v"))
+    oof = oof.filter(F.col("_on") > 0).select(
+        "column_name", "_value", "_fold",
+        _shrunk(F.col("_on"), F.col("_os"), F.col("_oq"), F.col("_m"), F.col("_v")).alias("encoded"))
+    return TargetEncoderModel({"cols": list(cols), "means": {c: m for c in cols}, "fold_col": fold_col},
+                              {"__fold_means": fold_means, "encoded": encoded, "oof": oof})
 
 
 MODEL_CLASSES = {c.__name__: c for c in (
