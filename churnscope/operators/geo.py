@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnscope.functions.columns import EARTH_RADIUS_KM, haversine_km, unit_vector
+from churnscope.operators.views import bounded_broadcast
 from churnscope.session import cut_lineage
 
 OFFSETS = [-1, 0, 1]
@@ -77,6 +78,10 @@ def count_within(queries: DataFrame, lat: str, lon: str, points: DataFrame, radi
     coords = queries.filter(F.col(lat).isNotNull() & F.col(lon).isNotNull()).select(
         F.col(lat).alias("q_lat"), F.col(lon).alias("q_lon")).distinct()
     counts = pairs_within(coords, ref, radius_km).groupBy("q_lat", "q_lon").agg(F.sum("_n").alias("_c"))
+    # One coordinate can hold a large share of the rows, so the counts (at
+    # most one row per distinct coordinate) are broadcast when that bound is
+    # small enough, instead of shuffling every row on the coordinate.
+    counts = bounded_broadcast(counts, upper_bound=coords)
     out = queries.join(counts, (F.col(lat) == F.col("q_lat")) & (F.col(lon) == F.col("q_lon")), "left")
     value = F.when(F.col(lat).isNull() | F.col(lon).isNull(), F.lit(None)).otherwise(F.coalesce("_c", F.lit(0)))
     return out.withColumn(name, value.cast("long")).drop("q_lat", "q_lon", "_c")
