@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnscope.llm.components import components
+from churnscope.llm.components import compact, components
 from churnscope.llm.count_tree import GROUPS, CountTree, group_counts, may_link
 from churnscope.llm.shingles import mix, shingle_sets
 from churnscope.session import cut_lineage
@@ -37,6 +37,11 @@ WORDS = 5
 PERCENT = 75
 #: Texts turned into shingles at a time.
 BATCH = 2_000
+#: Shingles counted in one task, about 60 bytes each.
+COUNTED = 3_000_000
+#: Bytes kept of a shingle's hash once its range is known: two sets of thousands of
+#: shingles still meet by chance less than once in a billion comparisons.
+HASH_BYTES = 6
 #: Members of a cell compared in one task; larger cells are cut into blocks.
 BLOCK = 4_000
 
@@ -67,106 +72,115 @@ def set_table(docs: DataFrame, key: str, text: str, words: int) -> DataFrame:
         sets, f"key {kind}, n_shingles long, print long")
 
 
-def shared_shingles(docs: DataFrame, text: str, words: int) -> DataFrame:
-    """Per distinct set and range of hashes: the shingles that other sets hold too, and how many do.
-
-    Shingles travel packed, a few rows per batch of texts and range, and each
-    range is counted by sorting.
+def _packed(tokens: np.ndarray) -> bytes:
+    return tokens.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    out = np.zeros((len(data) // HASH_BYTES, 8), dtype=np.uint8)
+    out[:, :HASH_BYTES] = np.frombuffer(data, np.uint8).reshape(-1, HASH_BYTES)
+    return out.reshape(-1).view("<u8").astype(np.uint64)
+
+
+def _dealt(target: np.ndarray, targets: int, place: np.ndarray, prints: np.ndarray, sizes: np.ndarray,
+           tokens: np.ndarray, uses: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+    """Tokens packed into one row per target; runs tell how many in a row belong to a set."""
+    order = np.argsort(target, kind="stable")
+    target, tokens, place = target[order], tokens[order], place[order]
+    uses = uses[order] if uses is not None else None
+    cuts = np.searchsorted(target, np.arange(targets + 1))
+    rows = []
+    for r, a, b in zip(range(targets), cuts[:-1], cuts[1:]):
+        if a < b:
+            heads = np.flatnonzero(np.diff(place[a:b].astype(np.int64), prepend=-1))
+            own = place[a:b][heads]
+            runs = np.diff(heads, append=b - a).astype(np.uint32)
+            rows.append((r, _packed(tokens[a:b]), prints[own].tobytes(), sizes[own].astype(np.uint32).tobytes(),
+                         runs.tobytes(), uses[a:b].astype(np.uint32).tobytes() if uses is not None else b""))
+    for i in range(0, len(rows), 64):
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(c, t) for c, t in zip(zip(*rows[i:i + 64]), (pa.int32(), *[pa.binary()] * 5))],
+            names=["target", "tokens", "prints", "sizes", "runs", "uses"])
+
+
+_DEALT = "target int, tokens binary, prints binary, sizes binary, runs binary, uses binary"
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, ...]:
+    """All rows of a task: distinct prints, their sizes, and per token its hash, its set and its uses."""
+    parts: dict[str, list[bytes]] = {c: [] for c in ("tokens", "prints", "sizes", "runs", "uses")}
+    for batch in batches:
+        for name, held in parts.items():
+            held += batch.column(name).to_pylist()
+    read = lambda name, kind: np.frombuffer(b"".join(parts.pop(name)), kind)
+    tokens = _unpacked(b"".join(parts.pop("tokens")))
+    prints, which = np.unique(read("prints", np.int64), return_inverse=True)
+    size = np.zeros(len(prints), np.int64)
+    size[which] = read("sizes", np.uint32)
+    return prints, size, tokens, np.repeat(which.astype(np.uint32), read("runs", np.uint32)), read("uses", np.uint32)
+
+
+def linkable_sets(docs: DataFrame, text: str, words: int, percent: int, shingles: int) -> DataFrame:
+    """Sets with enough shared shingles to link at all: print, size, tokens, cells and group counts.
+
+    ``shingles`` is the number of shingles of all texts together. They travel
+    packed, once to be counted by ranges of their hashes, and those that occur
+    in several sets once more to their sets.
     """
-    ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = shingles // COUNTED + 1
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for first in range(0, whole.num_rows, BATCH):
                 distinct = {_fingerprint(s): s for s in shingle_sets(whole.column(0)[first:first + BATCH], words) if len(s)}
-                if not distinct:
-                    continue
-                sizes = np.array([len(s) for s in distinct.values()])
-                tokens = np.concatenate(list(distinct.values()))
-                place = np.repeat(np.arange(len(sizes)), sizes)
-                # Multiplying the high half by the number of ranges deals hashes evenly.
-                target = ((tokens >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
-                order = np.argsort(target.astype(np.uint32), kind="stable")
-                target, tokens, place = target[order], tokens[order], place[order]
-                prints = np.array(list(distinct), dtype=np.int64)
-                cuts = np.searchsorted(target, np.arange(ranges + 1))
-                rows = []
-                for r, a, b in zip(range(ranges), cuts[:-1], cuts[1:]):
-                    if a < b:
-                        heads = np.flatnonzero(np.diff(place[a:b], prepend=-1))
-                        own = place[a:b][heads]
-                        runs = np.diff(heads, append=b - a).astype(np.uint32)
-                        rows.append((r, tokens[a:b].tobytes(), prints[own].tobytes(),
-                                     sizes[own].astype(np.uint32).tobytes(), runs.tobytes()))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), *[pa.binary()] * 4))],
-                    names=["range", "tokens", "prints", "sizes", "runs"])
+                if distinct:
+                    sizes = np.array([len(s) for s in distinct.values()])
+                    tokens = np.concatenate(list(distinct.values()))
+                    # The high bits, scaled to the number of ranges, deal hashes evenly.
+                    target = ((tokens >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
+                    yield from _dealt(target.astype(np.int64), ranges, np.repeat(np.arange(len(sizes)), sizes),
+                                      np.array(list(distinct), dtype=np.int64), sizes, tokens)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts: dict[str, list[bytes]] = {c: [] for c in ("tokens", "prints", "sizes", "runs")}
-        for batch in batches:
-            for name, held in parts.items():
-                held += batch.column(name).to_pylist()
-        read = lambda name, kind: np.frombuffer(b"".join(parts.pop(name)), kind)
-        tokens, runs = read("tokens", np.uint64), read("runs", np.uint32)
+        prints, size, tokens, owner, _ = _gathered(batches)
         if not len(tokens):
             return
-        prints, which = np.unique(read("prints", np.int64), return_inverse=True)
-        size = np.zeros(len(prints), np.int64)
-        size[which] = read("sizes", np.uint32)
-        owner = np.repeat(which.astype(np.uint32), runs)
         order = np.lexsort((owner, tokens))
         tokens, owner = tokens[order], owner[order]
         # Equal sets met in several batches count once.
         new = np.ones(len(tokens), dtype=bool)
         new[1:] = (tokens[1:] != tokens[:-1]) | (owner[1:] != owner[:-1])
         tokens, owner = tokens[new], owner[new]
-        heads = np.flatnonzero(np.concatenate(([True], tokens[1:] != tokens[:-1])))
-        uses = np.repeat(np.diff(heads, append=len(tokens)), np.diff(heads, append=len(tokens)))
-        often = uses > 1
-        tokens, owner, uses = tokens[often], owner[often], uses[often].astype(np.uint32)
-        order = np.argsort(owner, kind="stable")
-        tokens, owner, uses = tokens[order], owner[order], uses[order]
-        heads = np.flatnonzero(np.diff(owner.astype(np.int64), prepend=-1))
-        ends = np.append(heads[1:], len(owner))
-        for i in range(0, len(heads), 20_000):
-            spans = list(zip(heads[i:i + 20_000], ends[i:i + 20_000]))
-            own = owner[heads[i:i + 20_000]]
-            yield pa.RecordBatch.from_arrays(
-                [_array(prints[own]), _array(size[own]), pa.array([tokens[a:b].tobytes() for a, b in spans], pa.binary()),
-                 pa.array([uses[a:b].tobytes() for a, b in spans], pa.binary())],
-                names=["print", "size", "tokens", "uses"])
-
-    dealt = docs.select(F.col(text).alias("text")).mapInArrow(
-        deal, "range int, tokens binary, prints binary, sizes binary, runs binary")
-    return dealt.repartition(ranges, "range").mapInArrow(count, "print long, size long, tokens binary, uses binary")
-
-
-def linkable_sets(shared: DataFrame, percent: int) -> DataFrame:
-    """Sets with enough shared shingles to link at all: print, size, tokens, cells (keys) and group counts."""
+        times = np.diff(np.flatnonzero(np.concatenate(([True], tokens[1:] != tokens[:-1]))), append=len(tokens))
+        uses = np.repeat(times, times)
+        often = np.flatnonzero(uses > 1)
+        often = often[np.argsort(owner[often], kind="stable")]
+        home = (prints.view(np.uint64) >> np.uint64(32)) % np.uint64(ranges)
+        yield from _dealt(home[owner[often]].astype(np.int64), ranges, owner[often], prints, size, tokens[often], uses[often])
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for size, tokens, uses in zip(*(batch.column(c).to_pylist() for c in ("size", "tokens", "uses"))):
-                tokens = np.frombuffer(b"".join(tokens), np.uint64)
-                uses = np.frombuffer(b"".join(uses), np.uint32)
-                # A linked set lacks at most the rest; one more of the rarest must be shared.
-                needed = size - -(-percent * size // 100) + 1 - (size - len(tokens))
-                rare = np.lexsort((tokens, uses))[:needed]
-                rows.append((np.sort(tokens).tobytes(), tokens[rare].view(np.int64).tolist(), group_counts(tokens).tobytes()))
-            columns = list(zip(*rows)) or [(), (), ()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("print"), batch.column("size"), pa.array(columns[0], pa.binary()),
-                 pa.array(columns[1], pa.list_(pa.int64())), pa.array(columns[2], pa.binary())],
-                names=["print", "size", "tokens", "cells", "counts"])
-
-    whole = shared.groupBy("print").agg(
-        F.first("size").alias("size"), F.sum(F.octet_length("tokens")).alias("_bytes"),
-        F.collect_list(F.struct("tokens", "uses")).alias("_parts"))
-    enough = whole.where(100 * F.col("_bytes") / 8 >= percent * F.col("size")).select(
-        "print", "size", F.col("_parts.tokens").alias("tokens"), F.col("_parts.uses").alias("uses"))
-    return enough.mapInArrow(finish, "print long, size long, tokens binary, cells array<long>, counts binary")
+        prints, size, tokens, owner, uses = _gathered(batches)
+        order = np.argsort(owner, kind="stable")
+        tokens, uses = tokens[order], uses[order]
+        shared = np.bincount(owner, minlength=len(prints))
+        ends = np.cumsum(shared)
+        rows = []
+        for i in np.flatnonzero(100 * shared >= percent * size):
+            own, often = tokens[ends[i] - shared[i]:ends[i]], uses[ends[i] - shared[i]:ends[i]]
+            # A linked set lacks at most the rest; one more of the rarest must be shared.
+            needed = int(size[i] - -(-percent * size[i] // 100) + 1 - (size[i] - len(own)))
+            rare = own[np.lexsort((own, often))[:needed]]
+            rows.append((int(prints[i]), int(size[i]), np.sort(own).tobytes(), rare.view(np.int64).tolist(),
+                         group_counts(own).tobytes()))
+        kinds = (pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.binary())
+        for i in range(0, len(rows), 1000):
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows[i:i + 1000]), kinds)],
+                                             names=["print", "size", "tokens", "cells", "counts"])
+
+    counted = docs.select(F.col(text).alias("text")).mapInArrow(deal, _DEALT).repartition(ranges, "target").mapInArrow(
+        count, _DEALT)
+    return counted.repartition(ranges, "target").mapInArrow(
+        finish, "print long, size long, tokens binary, cells array<long>, counts binary")
 
 
 def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -252,18 +266,19 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     result.
     """
     rows = cut_lineage(set_table(docs, key, text, words))
-    sets = cut_lineage(linkable_sets(shared_shingles(docs, text, words), percent))
+    shingles = rows.agg(F.sum("n_shingles")).first()[0] or 0
+    sets = cut_lineage(linkable_sets(docs, text, words, percent, shingles))
     cells = sets.select(F.explode("cells").alias("cell"), "print", "size")
     # Cells with the same members have the same count and sum of member hashes.
     mark = F.sum(F.xxhash64("print").cast("decimal(38,0)"))
     kinds = cells.groupBy("cell").agg(F.count(F.lit(1)).alias("members"), mark.alias("_mark"),
                                       F.max_by("print", F.struct("size", "print")).alias("pivot"))
-    kept = cut_lineage(kinds.where(F.col("members") > 1).groupBy("members", "_mark").agg(
+    kept = compact(kinds.where(F.col("members") > 1).groupBy("members", "_mark").agg(
         F.min("cell").alias("cell"), F.first("pivot").alias("pivot")).drop("_mark"))
-    inside = cut_lineage(cells.join(kept, "cell").select("cell", "members", "pivot", "print"))
+    inside = compact(cells.join(kept, "cell").select("cell", "members", "pivot", "print"))
     near = inside.where(F.col("print") != F.col("pivot")).select(
         F.least("print", "pivot").alias("a"), F.greatest("print", "pivot").alias("b")).distinct()
-    first = cut_lineage(components(linked(near, sets, percent)))
+    first = compact(components(linked(near, sets, percent)))
 
     rooted = inside.join(first, F.col("print") == F.col("vertex"), "left").select(
         "cell", "members", "print", F.coalesce("root", "print").alias("root"))
