@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -202,12 +203,17 @@ def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def tree_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs across components that may link, from members (cell, members, print, size, counts, root)."""
+    """Pairs across components that may link, each once.
+
+    ``members`` has columns cell, members, print, size, counts, root and
+    ``cells``, all cells of the set: a pair that shares several cells is
+    compared in the first of them only.
+    """
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("print"), blocks).cast("int")
     placed = members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
     placed = placed.select("cell", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own",
-                           "print", "size", "counts", "root")
+                           "print", "size", "counts", "root", "cells")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -224,7 +230,7 @@ def tree_pairs(members: DataFrame, percent: int) -> DataFrame:
 
     spread = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     grouped = placed.repartition(spread, "cell", "i", "j").sortWithinPartitions("cell", "i", "j")
-    return grouped.mapInArrow(search, "a long, b long").distinct()
+    return grouped.mapInArrow(search, "a long, b long")
 
 
 def _starts(table: pa.Table) -> np.ndarray:
@@ -243,20 +249,36 @@ def _cross_pairs(group: pa.Table, percent: int) -> Iterator[pa.RecordBatch]:
     column = lambda name: group.column(name).to_numpy()
     prints, sizes, roots, own = column("print"), column("size"), column("root"), column("own")
     counts = np.frombuffer(b"".join(group.column("counts").to_pylist()), np.uint16).reshape(-1, GROUPS)
-    left = own == column("i")[0]
-    right = own == column("j")[0]
-    if not left.any() or not right.any():
+    same = column("i")[0] == column("j")[0]
+    left, right = (np.flatnonzero(own == column(side)[0]) for side in ("i", "j"))
+    if not len(left) or not len(right):
         return
-    rows = np.flatnonzero(right)
-    tree = CountTree(counts[rows], sizes[rows])
-    queries = np.flatnonzero(left)
-    q, p = tree.search(counts[queries], sizes[queries], percent)
-    q, p = queries[q], rows[p]
-    across = roots[q] != roots[p]
-    a, b = prints[q[across]], prints[p[across]]
+    q, p = CountTree(counts[right], sizes[right]).search(counts[left], sizes[left], percent)
+    q, p = left[q], right[p]
+    across = (roots[q] != roots[p]) & ((prints[q] < prints[p]) | (not same))
+    q, p = q[across], p[across]
+    first = ~_met_before(group, q, p)
+    a, b = prints[q[first]], prints[p[first]]
     yield pa.RecordBatch.from_arrays([_array(np.minimum(a, b)), _array(np.maximum(a, b))], names=["a", "b"])
 
 
+def _met_before(group: pa.Table, q: np.ndarray, p: np.ndarray) -> np.ndarray:
+    """Whether the members ``q`` and ``p`` also share a cell of a smaller number than the group's."""
+    lists = group.column("cells").combine_chunks()
+    cells = lists.flatten().to_numpy()
+    owner = np.repeat(np.arange(group.num_rows), pc.list_value_length(lists).to_numpy())
+    earlier = cells < group.column("cell")[0].as_py()
+    known, which = np.unique(cells[earlier], return_inverse=True)
+    # One bit per member and earlier cell.
+    bits = np.zeros((group.num_rows, len(known) // 8 + 1), dtype=np.uint8)
+    np.bitwise_or.at(bits, (owner[earlier], which >> 3), (1 << (which & 7)).astype(np.uint8))
+    met = np.zeros(len(q), dtype=bool)
+    step = max(1, 20_000_000 // bits.shape[1])
+    for i in range(0, len(q), step):
+        met[i:i + step] = (bits[q[i:i + step]] & bits[p[i:i + step]]).any(axis=1)
+    return met
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = WORDS,
                     percent: int = PERCENT) -> DataFrame:
     """Key, n_shingles and component_id (smallest key reachable by links) of every row.
@@ -284,7 +306,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
         "cell", "members", "print", F.coalesce("root", "print").alias("root"))
     mixed = rooted.groupBy("cell").agg(F.min("root").alias("_a"), F.max("root").alias("_b")).where(
         F.col("_a") != F.col("_b")).select("cell")
-    members = rooted.join(mixed, "cell").join(sets.select("print", "size", "counts"), "print")
+    crowded = compact(rooted.join(mixed, "cell"))
+    own = crowded.groupBy("print").agg(F.collect_list("cell").alias("cells"))
+    members = crowded.join(own.join(sets.select("print", "size", "counts"), "print"), "print")
     found = linked(tree_pairs(members, percent), sets, percent)
     root = lambda name: first.select(F.col("vertex").alias(name), F.col("root").alias(f"{name}_root"))
     between = found.join(root("a"), "a", "left").join(root("b"), "b", "left").select(
