@@ -70,7 +70,8 @@ def plan_mix(docs: DataFrame, size: Column, key: str = "doc_id", source: str = "
     """
     slices = slices or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(key).alias("_key"), F.col(source).alias("_source"), size.alias("size"))
-    rows = rows.withColumns({
+    # Sizes take a pass over the texts: they are kept, the texts are not read again.
+    rows = cut_lineage(rows).withColumns({
         "_class": F.floor(F.log2(F.col("size") + 1.0) * CLASSES).cast("int"),
         "_slice": F.pmod(F.xxhash64("_key"), F.lit(slices)).cast("int"),
     })
