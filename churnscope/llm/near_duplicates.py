@@ -39,7 +39,7 @@ PERCENT = 75
 #: Texts turned into shingles at a time.
 BATCH = 2_000
 #: Shingles counted in one task, about 60 bytes each.
-COUNTED = 3_000_000
+COUNTED = 1_500_000
 #: Bytes kept of a shingle's hash once its range is known: two sets of thousands of
 #: shingles still meet by chance less than once in a billion comparisons.
 HASH_BYTES = 6
@@ -80,7 +80,7 @@ def _packed(tokens: np.ndarray) -> bytes:
 def _unpacked(data: bytes) -> np.ndarray:
     out = np.zeros((len(data) // HASH_BYTES, 8), dtype=np.uint8)
     out[:, :HASH_BYTES] = np.frombuffer(data, np.uint8).reshape(-1, HASH_BYTES)
-    return out.reshape(-1).view("<u8").astype(np.uint64)
+    return out.reshape(-1).view("<u8")
 
 
 def _dealt(target: np.ndarray, targets: int, place: np.ndarray, prints: np.ndarray, sizes: np.ndarray,

@@ -28,7 +28,7 @@ from churnscope.sources.tables import table_path
 END_ID = 2
 VOCABULARY_FILE = "byte_bpe_50k.json"
 #: Pieces of text that an encoder remembers, at about 200 bytes each.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 
 
 class Encoder:
