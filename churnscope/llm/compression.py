@@ -20,6 +20,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnscope.llm.batches import limit_text_batches
 from churnscope.llm.sampling import labelled_sample
 from churnscope.sources.tables import table_path
 
@@ -102,6 +103,7 @@ def fit_compression(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, ke
     Two thirds of the sample build the dictionaries, the rest calibrates. With
     no labelled text every score is 0.5.
     """
+    limit_text_batches(docs.sparkSession)
     rows = labelled_sample(docs, labels, sample, key, text, label).toPandas().sort_values(["place", "text"])
     rows["text"] = rows["text"].fillna("")
     by_class = rows.groupby("label")["place"].rank(method="first", pct=True)

@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnscope.llm.batches import limit_text_batches
 from churnscope.llm.compression import held_out
 from churnscope.llm.sampling import labelled_sample
 from churnscope.sources.tables import table_path
@@ -113,6 +114,7 @@ def fit_language(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, key:
 
     Without labelled text the model knows no language and answers 'und'.
     """
+    limit_text_batches(docs.sparkSession)
     rows = labelled_sample(docs, labels, sample, key, text, label).toPandas().sort_values(["place", "text"])
     counted = [np.unique(grams(t), return_counts=True) for t in rows["text"]]
     keep = np.array([len(i) > 0 for i, _ in counted], dtype=bool)

@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnscope.llm.batches import limit_text_batches
 from churnscope.sources.tables import table_path
 
 #: Cheap test for texts worth cutting into sentences.
@@ -137,6 +138,7 @@ def scan_licences(text: Column) -> Column:
 
 def licensed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licences stated in every document."""
+    limit_text_batches(spark)
     docs = spark.read.parquet(table_path(data_dir, "documents"))
     return docs.select("doc_id", scan_licences(F.col("text")).alias("_s")).select(
         "doc_id", F.size("_s.licences").cast("long").alias("n_licences"),

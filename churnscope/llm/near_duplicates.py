@@ -28,6 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnscope.llm.batches import limit_text_batches
 from churnscope.llm.components import compact, components
 from churnscope.llm.count_tree import GROUPS, CountTree, group_counts, may_link
 from churnscope.llm.shingles import mix, shingle_sets
@@ -287,6 +288,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     Repeated rows are equal sets and so linked. An empty table gives an empty
     result.
     """
+    limit_text_batches(docs.sparkSession)
     rows = cut_lineage(set_table(docs, key, text, words))
     shingles = rows.agg(F.sum("n_shingles")).first()[0] or 0
     sets = cut_lineage(linkable_sets(docs, text, words, percent, shingles))

@@ -20,6 +20,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from churnscope.llm.batches import limit_text_batches
 from churnscope.llm.packed_ids import NO_ID, PackedReader, PackedWriter, bit_width
 from churnscope.session import work_dir
 from churnscope.sources.tables import table_path
@@ -128,6 +129,7 @@ def write_tokens(docs: DataFrame, vocabulary: str, out_dir: str, key: str = "doc
     table has an empty manifest.
     """
     spark = docs.sparkSession
+    limit_text_batches(spark)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = encoder(vocabulary)

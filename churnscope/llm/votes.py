@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnscope.llm.batches import limit_text_batches
 from churnscope.session import cut_lineage
 from churnscope.sources.tables import table_path
 
@@ -122,6 +123,7 @@ def judge_quality(docs: DataFrame, key: str = "doc_id", text: str = "text", min_
     driver. Null and empty texts are measured as empty; an empty table gives an
     empty result.
     """
+    limit_text_batches(docs.sparkSession)
     rows = docs.select(F.col(key).alias(key), measures(F.col(text)).alias("_m")).select(key, "_m.*")
     rows = cut_lineage(rows.withColumn("pattern", F.concat(*[r().cast("string") for r in RULES.values()])))
     patterns = rows.groupBy("pattern").count().toPandas()
