@@ -169,6 +169,11 @@ def knn_donors(queries: DataFrame, donors: DataFrame, key: str, dims: list[str],
     reduced = cut_lineage(smallest_keys(donors, dims, key, k, payload=["_value"]).drop("_rank"))
     reduced = reduced.select(F.col(key).alias("_donor"), "_value", *[F.col(c).alias(f"_d_{c}") for c in dims])
     pending = queries.select(F.col(key).alias("_query"), *[F.col(c).alias(f"_q_{c}") for c in dims])
+    # Queries outside the donors' box are placed at its edge: no donor is further from there in any dimension.
+    box = reduced.agg(*[f(f"_d_{c}") for c in dims for f in (F.min, F.max)]).first()
+    edges = {c: (box[2 * i], box[2 * i + 1]) for i, c in enumerate(dims)}
+    if box[0] is not None:
+        max_span = max(max_span, start, *[1.001 * scale * (high - low) for low, high in edges.values()])
     results = None
     radius = start
     while True:
@@ -177,7 +182,9 @@ def knn_donors(queries: DataFrame, donors: DataFrame, key: str, dims: list[str],
             break
         last = radius >= max_span
         side = radius / scale
-        q = pending.withColumns({f"_c{i}": F.floor(F.col(f"_q_{c}") / side).cast("long") for i, c in enumerate(dims)})
+        q = pending.withColumns({
+            f"_c{i}": F.floor(F.least(F.greatest(F.col(f"_q_{c}"), F.lit(edges[c][0])), F.lit(edges[c][1])) / side)
+            .cast("long") for i, c in enumerate(dims)})
         offs = [[o] for o in OFFSETS] if d == 1 else [[a, b] for a in OFFSETS for b in OFFSETS]
         q = q.withColumn("_o", F.explode(F.array(*[F.array(*[F.lit(v) for v in o]) for o in offs])))
         q = q.withColumns({f"_c{i}": F.col(f"_c{i}") + F.col("_o")[i] for i in range(d)}).drop("_o")

@@ -15,7 +15,7 @@ from churnscope.plans import ingest
 from churnscope.plans.features import prepared
 from churnscope.plans.inbox import INBOX, inbox_schema
 from churnscope.plans.views import census_income, full
-from churnscope.session import cut_lineage, work_dir
+from churnscope.session import cut_lineage, exists, work_dir
 from churnscope.streaming.inbox import InboxStream, upsert_latest
 
 
@@ -68,7 +68,7 @@ def cross_validate_auc(spark: SparkSession, data_dir: str, k: int = 5) -> DataFr
     results = []
     for fold in range(k):
         fit_rows = train.filter(F.col("fold") != fold)
-        model = models.train_classifier(fit_rows, models.gbt(max_iter=40))
+        model = models.train_classifier(fit_rows)
         held = model.score(train.filter(F.col("fold") == fold))
         r = evaluation.auc_by_group(held.withColumnRenamed("probability", "score").withColumnRenamed("target", "label"))
         n = held.count()
@@ -88,25 +88,28 @@ def fit_final_model(spark: SparkSession, data_dir: str) -> models.ChurnModel:
     data = modelling_frame(spark, data_dir)
     fit_rows = with_folds(data.filter(F.col("split").isin("train", "dev")))
     model = models.train_classifier(fit_rows)
-    model.save(model_path(spark, data_dir))
+    path = model_path(spark, data_dir)
+    model.save(path)
+    # Written last, so that a model whose saving broke off is never loaded.
+    spark.range(1).write.mode("overwrite").parquet(f"{path}/complete")
     return model
 
 
 def load_or_fit(spark: SparkSession, data_dir: str) -> models.ChurnModel:
     path = model_path(spark, data_dir)
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/classifier/metadata/_SUCCESS")
-    if marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker):
+    if exists(spark, f"{path}/complete/_SUCCESS"):
         return models.ChurnModel.load(path)
     fit_final_model(spark, data_dir)
     return models.ChurnModel.load(path)
 
 
 def train_final_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fits and saves the final model, reloads it and scores every cohort customer."""
+    """Fits and saves the final model, reloads it and scores every cohort customer.
+
+    Ages are hidden for fitting only: scores are those of ``score_batch``."""
     fit_final_model(spark, data_dir)
     model = models.ChurnModel.load(model_path(spark, data_dir))
-    scored = model.score(modelling_frame(spark, data_dir))
+    scored = model.score(modelling_frame(spark, data_dir, mask_rate=0.0))
     return scored.select("customer_id", "split", "probability", "prediction")
 
 

@@ -49,6 +49,16 @@ def work_dir(spark: SparkSession, job: str, *parts: str) -> str:
     return f"{root}/churnscope/{job}/{tag}"
 
 
+def exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether a file matching ``pattern`` exists in the store that the path names.
+
+    Any other trouble, such as a store that cannot be read, is raised.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return found is not None and len(found) > 0
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the checkpoint folder and return a frame reading it.
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from churnscope.operators.integrity import validate_input
 from churnscope.operators.views import bounded_broadcast
-from churnscope.session import cut_lineage
+from churnscope.session import cut_lineage, exists
 
 LANDING_DAY = r"landing/scoring/(\d{4}-\d{2}-\d{2})"
 LANDING_WINDOW_SECONDS = 3600
@@ -113,10 +113,10 @@ class InboxStream:
         return f"{self.root}/{name}"
 
     def _previous(self, name: str, batch_id: int) -> DataFrame | None:
-        try:
-            df = self.spark.read.parquet(self.path(name))
-        except Exception:
+        # Only a table without any finished batch counts as missing; other errors are raised.
+        if not exists(self.spark, f"{self.path(name)}/batch_id=*/_SUCCESS"):
             return None
+        df = self.spark.read.parquet(self.path(name))
         return df.filter(F.col("batch_id") < batch_id).drop("batch_id")
 
     def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
@@ -182,13 +182,12 @@ def upsert_latest(target_path: str, incoming: DataFrame, key: str = "customer_id
     """
     spark = incoming.sparkSession
     rows = incoming.withColumn("bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
-    try:
-        current = spark.read.parquet(target_path)
+    merged_input = rows
+    # A table that exists but cannot be read must fail here: overwriting it would lose its other rows.
+    if exists(spark, target_path):
         touched = rows.select("bucket").distinct()  # at most ``buckets`` rows
-        current = current.join(F.broadcast(touched), "bucket", "left_semi")
+        current = spark.read.parquet(target_path).join(F.broadcast(touched), "bucket", "left_semi")
         merged_input = current.unionByName(rows)
-    except Exception:
-        merged_input = rows
     best = merged_input.groupBy("bucket", key).agg(
         F.max(F.struct("scored_at", "source_file", "probability", "prediction")).alias("_best"))
     merged = best.select(key, "_best.source_file", "_best.scored_at", "_best.probability", "_best.prediction",

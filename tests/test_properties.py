@@ -1,6 +1,7 @@
 """Laws and brute-force checks for operators without a SQL statement."""
 
 import math
+import os
 import tempfile
 
 import pandas as pd
@@ -210,3 +211,38 @@ def test_phik_recovers_bivariate_normal_correlation():
         t = pd.DataFrame({"l1": a.astype(str), "l2": b.astype(str)}).value_counts().reset_index(name="o")
         t["var_1"], t["var_2"] = "x", "y"
         assert abs(_phik_pair(t).iloc[0]["phik"] - rho) < 0.02
+
+
+def test_batch_scores_equal_those_of_the_final_model(spark, small_dir):
+    final = modelling.train_final_model(spark, small_dir).select("customer_id", F.col("probability").alias("p"))
+    both = final.join(modelling.score_batch(spark, small_dir), "customer_id")
+    worst, rows = both.agg(F.max(F.abs(F.col("p") - F.col("probability"))), F.count(F.lit(1))).first()
+    assert rows > 100 and worst < 1e-9
+
+
+def test_unreadable_latest_scores_are_not_overwritten(spark, scratch):
+    # A made-up damaged table: the file is no Parquet.
+    target = f"{scratch}/latest"
+    os.makedirs(f"{target}/bucket=1")
+    damaged = f"{target}/bucket=1/part-0.parquet"
+    with open(damaged, "w") as f:
+        f.write("damaged")
+    rows = spark.createDataFrame([("a", "f", "2026-01-01", 0.5, 1)],
+                                 "customer_id string, source_file string, scored_at string, probability double, prediction int")
+    with pytest.raises(Exception):
+        upsert_latest(target, rows)
+    with open(damaged) as f:
+        assert f.read() == "damaged"
+
+
+def test_donors_of_far_queries(spark):
+    donors = spark.createDataFrame([(f"d{i}", float(i % 7), float(i % 5), float(i)) for i in range(35)],
+                                   "customer_id string, x double, y double, _value double")
+    queries = spark.createDataFrame([("near", 3.2, 2.1), ("far", 300.0, -4.0), ("further", -9000.0, 12.0)],
+                                    "customer_id string, x double, y double")
+    got = {}
+    for r in geo.knn_donors(queries, donors, "customer_id", ["x", "y"], 3, 1.0, 0.5, 9.0).collect():
+        got.setdefault(r["_query"], []).append(round(r["_dist"], 9))
+    rows = [(r.x, r.y) for r in donors.collect()]
+    for q in queries.collect():
+        assert sorted(got[q.customer_id]) == sorted(round(math.dist((q.x, q.y), d), 9) for d in rows)[:3]
