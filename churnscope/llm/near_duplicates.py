@@ -9,8 +9,9 @@ exact:
 2. What remains is dealt into cells: linked sets share one of their rarest
    shingles, so a set joins the cells of the few rarest ones it needs. Cells
    with the same members are kept once.
-3. Each member is compared with its cell's largest set. That joins most copies
-   of a text without comparing them with each other.
+3. Each member is compared with three sets of its cell: the largest, and those
+   of the first and the last fingerprint. That joins most copies of a text
+   without comparing them with each other.
 4. In cells that still hold several components, sets are points in a
    count-vector R-tree; only pairs across components that its bound cannot rule
    out are compared. Large cells are cut into a grid of blocks.
@@ -296,11 +297,13 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     # Cells with the same members have the same count and sum of member hashes.
     mark = F.sum(F.xxhash64("print").cast("decimal(38,0)"))
     kinds = cells.groupBy("cell").agg(F.count(F.lit(1)).alias("members"), mark.alias("_mark"),
-                                      F.max_by("print", F.struct("size", "print")).alias("pivot"))
+                                      F.array_distinct(F.array(
+                                          F.max_by("print", F.struct("size", "print")), F.max("print"), F.min("print"))
+                                      ).alias("pivots"))
     kept = compact(kinds.where(F.col("members") > 1).groupBy("members", "_mark").agg(
-        F.min("cell").alias("cell"), F.first("pivot").alias("pivot")).drop("_mark"))
-    inside = compact(cells.join(kept, "cell").select("cell", "members", "pivot", "print"))
-    near = inside.where(F.col("print") != F.col("pivot")).select(
+        F.min("cell").alias("cell"), F.first("pivots").alias("pivots")).drop("_mark"))
+    inside = compact(cells.join(kept, "cell").select("cell", "members", "pivots", "print"))
+    near = inside.select("print", F.explode("pivots").alias("pivot")).where(F.col("print") != F.col("pivot")).select(
         F.least("print", "pivot").alias("a"), F.greatest("print", "pivot").alias("b")).distinct()
     first = compact(components(linked(near, sets, percent)))
 
