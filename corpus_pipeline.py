@@ -36,9 +36,17 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that of the smallest id, of each group of near duplicates."""
-    groups = near_duplicates(docs)
-    return _without(docs, groups.where(F.col("component_id") != F.col("doc_id")))
+    """One document, that of the smallest id, of each group of near duplicates.
+
+    Rows that share an id count as one document: one of them stays. Rows
+    without an id cannot be told apart and all stay.
+    """
+    kept = _without(docs, near_duplicates(docs).where(F.col("component_id") != F.col("doc_id")))
+    repeated = bounded_broadcast(cut_lineage(
+        docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")))
+    # Only repeated ids are worth a shuffle of whole texts.
+    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(
+        kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"]))
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,9 +56,15 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix takes them."""
-    taken = plan_mix(docs, word_count(F.col("text"))).where("copies > 0").select("doc_id", "copies")
-    return docs.join(taken, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns)
+    """Documents as often as the mix takes them.
+
+    Rows that share an id, or have none, are each taken as often as the least
+    taken of them.
+    """
+    plan = plan_mix(docs, word_count(F.col("text")))
+    taken = plan.groupBy(F.col("doc_id").alias("_taken")).agg(F.min("copies").alias("_copies")).where("_copies > 0")
+    return docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_taken"))).withColumn(
+        "_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns)
 
 
 def pack_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
