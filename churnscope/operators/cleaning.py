@@ -6,8 +6,6 @@ whole chain into one stage with the scan below it.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,27 +29,6 @@ FEATURE_DROP = [
 PREMIUM_ADDONS = ["online_security", "online_backup", "device_prot_plan", "premium_support"]
 
 
-def select_columns(df: DataFrame, kind: str | None = None, pattern: str | None = None,
-                   drop: Iterable[str] = ()) -> DataFrame:
-    """Picks columns by Spark type family ('numeric', 'string') or name regex,
-    then drops the listed names that exist."""
-    import re
-
-    drop = set(drop)
-    keep = []
-    for f in df.schema.fields:
-        t = f.dataType.typeName()
-        if kind == "numeric" and t not in ("integer", "long", "short", "byte", "double", "float", "decimal"):
-            continue
-        if kind == "string" and t != "string":
-            continue
-        if pattern is not None and not re.search(pattern, f.name):
-            continue
-        if f.name not in drop:
-            keep.append(f.name)
-    return df.select(*keep)
-
-
 def filter_cohort(df: DataFrame, status_col: str = "customer_status", exclude: str = "Joined") -> DataFrame:
     """Established customers: rows whose status is not ``exclude``; a null status stays."""
     return df.filter(not_equal_keep_null(status_col, exclude))
@@ -68,10 +45,6 @@ def recode_offer(c: str | Column = "offer") -> Column:
     return F.when(col.isNull() | (col == "None"), F.lit(NO_OFFER)).otherwise(col)
 
 
-def set_where(df: DataFrame, col: str, condition: Column, value) -> DataFrame:
-    return df.withColumn(col, F.when(condition, F.lit(value)).otherwise(F.col(col)))
-
-
 def fill_blank(c: str, value: str = DID_NOT_CHURN) -> Column:
     """Null, empty or white-space text becomes ``value``; other text is unchanged."""
     return F.when(null_or_blank(c), F.lit(value)).otherwise(F.col(c))
@@ -130,7 +103,3 @@ def feature_flags(df: DataFrame) -> DataFrame:
         F.when(addons >= 3, 1).otherwise(0).alias("premium_services"),
         F.when(F.col("tenure_months") <= 6, 1).otherwise(0).alias("is_new_client"),
     )
-
-
-def missing_flags(df: DataFrame, cols: Iterable[str], prefix: str = "missing_") -> DataFrame:
-    return df.withColumns({f"{prefix}{c}": F.col(c).isNull().cast("int") for c in cols})

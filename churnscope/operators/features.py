@@ -136,6 +136,26 @@ def index_categories(train: DataFrame, col: str) -> IndexModel:
     return IndexModel({"col": col}, {"codes": codes})
 
 
+class OneHotModel(FittedModel):
+    def transform(self, df: DataFrame, out: str | None = None) -> DataFrame:
+        """Adds an array of (level, value), one entry per learned level."""
+        col = self.params["col"]
+        marks = [F.struct(F.lit(v).cast("string").alias("level"),
+                          F.col(col).cast("string").eqNullSafe(F.lit(v)).cast("int").alias("value"))
+                 for v in self.params["levels"]]
+        empty = F.array().cast("array<struct<level:string,value:int>>")
+        return df.withColumn(out or f"{col}_levels", F.array(*marks) if marks else empty)
+
+
+def one_hot(train: DataFrame, col: str) -> OneHotModel:
+    """One 0/1 feature per distinct training value, null included; unseen values get 0 throughout.
+
+    Levels become features, so their number must be that of a model's inputs.
+    """
+    levels = [r[0] for r in train.select(F.col(col).cast("string")).distinct().collect()]
+    return OneHotModel({"col": col, "levels": sorted(levels, key=lambda v: (v is None, v))})
+
+
 class StandardScalerModel(FittedModel):
     def transform(self, df: DataFrame, suffix: str = "") -> DataFrame:
         stats = self.params["stats"]
@@ -288,5 +308,5 @@ def target_encode(train: DataFrame, cols: Sequence[str], label: str = "target",
 
 
 MODEL_CLASSES = {c.__name__: c for c in (
-    RareCategoryModel, CapModel, TopCategoryModel, IndexModel, StandardScalerModel, MedianModel,
-    QuantileBinModel, TargetEncoderModel)}
+    RareCategoryModel, CapModel, TopCategoryModel, IndexModel, OneHotModel, StandardScalerModel,
+    MedianModel, QuantileBinModel, TargetEncoderModel)}

@@ -1,18 +1,17 @@
 """Joined customer views: master, geographic and full.
 
-The customer tables arrive with exact repeats and occasional conflicting
-rows per key. ``unique_by_key`` reduces each table to one row per key in a
-single aggregation (one shuffle on the key, partial aggregation map-side),
-dropping keys whose rows disagree. Because every deduplicated table is
-hash-partitioned on ``customer_id``, the three left joins that follow need
-no further shuffle. The zip-level dimensions are broadcast after a checked
+The customer tables arrive with repeated rows. Customers whose demographics
+disagree are left out; in the other tables, rows of one customer are copies
+and any of them serves, which lets Spark read only the columns in use. Every
+table is then partitioned and sorted by ``customer_id``, so the three left
+joins that follow need no further shuffle or sort. The zip-level dimensions are broadcast after a checked
 row count; one zip can hold a tenth of all customers, so a shuffle join on
 ``zip_code`` would put that tenth in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnscope.sources.census import census_income
@@ -47,19 +46,24 @@ FULL_COLUMNS = [
 ]
 
 
-def unique_by_key(df: DataFrame, key: str = "customer_id") -> DataFrame:
+def undisputed_rows(df: DataFrame, key: str) -> DataFrame:
     """One row per key: exact repeats collapse, keys with differing rows are dropped.
 
-    The smallest and largest whole row per key are equal exactly when the
-    key has a single distinct row. Output keeps the grouping column, so it
-    stays hash-partitioned on ``key`` for the joins downstream.
+    Repeats collapse before the rows are brought together by key, so a key
+    repeated very often is no burden.
     """
-    others = [c for c in df.columns if c != key]
-    row = F.struct(*[F.col(c) for c in others])
-    agg = df.groupBy(key).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
-    return agg.filter(F.col("_lo").eqNullSafe(F.col("_hi"))).select(
-        key, *[F.col(f"_lo.{c}").alias(c) for c in others]
-    )
+    alone = F.count(F.lit(1)).over(Window.partitionBy(key)) == 1
+    return df.distinct().withColumn("_alone", alone).where("_alone").drop("_alone")
+
+
+def first_rows(df: DataFrame, key: str) -> DataFrame:
+    """One row per key of a table whose rows with equal keys are copies.
+
+    Any row will do, so only the columns that a query uses are read, and each
+    task passes on one row per key at most.
+    """
+    turn = F.row_number().over(Window.partitionBy(key).orderBy(key))
+    return df.withColumn("_turn", turn).where("_turn = 1").drop("_turn")
 
 
 def rekey_population(population: DataFrame) -> DataFrame:
@@ -107,7 +111,8 @@ class CustomerTables:
 
     def __init__(self, tables: dict[str, DataFrame], income: DataFrame | None = None):
         self.raw = tables
-        self.base = {t: unique_by_key(tables[t], "customer_id") for t in CUSTOMER_TABLES}
+        self.base = {t: (undisputed_rows if t == "demographics" else first_rows)(tables[t], "customer_id")
+                     for t in CUSTOMER_TABLES}
         self.population = rekey_population(tables["zip_population"])
         self.income = census_income(tables["census_sheet"]) if income is None else income
 

@@ -20,13 +20,10 @@ SCALE_COLUMNS = ["monthly_charge", "total_charges", "tenure_months", "latitude",
 TARGET_ENCODE_COLUMNS = ["city", "offer", "internet_type"]
 
 
-def prepared(spark: SparkSession, data_dir: str, extra=("age",)) -> DataFrame:
-    """prepare_features rows with ``split``, plus ``extra`` full-view columns
-    (such as the raw age) and ``age_NA`` masked for a fifth of customers."""
-    view = full(spark, data_dir)
-    feats = cleaning.prepare_features(view)
-    if extra:
-        feats = feats.join(cleaning.filter_cohort(view).select("customer_id", *extra), "customer_id")
+def prepared(spark: SparkSession, data_dir: str) -> DataFrame:
+    """prepare_features rows with their ``split`` and the raw ``age``."""
+    # age_NA is a plain copy of the age until a job masks some of it.
+    feats = cleaning.prepare_features(full(spark, data_dir)).withColumn("age", F.col("age_NA"))
     # Fits and applications both reread this table, so it is materialised once.
     return cut_lineage(sampling.stratified_split(feats))
 
@@ -72,6 +69,13 @@ def index_categories(spark: SparkSession, data_dir: str, column: str = "internet
     return model.transform(data, out="code").select("customer_id", F.col(column).alias("value"), "code")
 
 
+def one_hot_encode(spark: SparkSession, data_dir: str, column: str = "payment_method") -> DataFrame:
+    """One row per customer and level of ``column`` that training customers hold; value is 1 at the customer's own."""
+    data = prepared(spark, data_dir)
+    model = features.one_hot(data.filter(F.col("split") == "train"), column)
+    return model.transform(data, out="levels").select("customer_id", F.inline("levels"))
+
+
 def target_encode(spark: SparkSession, data_dir: str, cols=TARGET_ENCODE_COLUMNS) -> DataFrame:
     """Shrunk churn rates; training rows are encoded out of fold."""
     data = prepared(spark, data_dir)
@@ -148,6 +152,10 @@ codes AS (SELECT v, CAST(row_number() OVER (ORDER BY v) - 1 AS INTEGER) AS code
 SELECT customer_id, split2.internet_type AS value, coalesce(codes.code, -1) AS code
 FROM split2 LEFT JOIN codes ON split2.internet_type = codes.v"""
 
+ONE_HOT_ENCODE_SQL = f"""WITH {_TRAIN},
+levels AS (SELECT DISTINCT payment_method AS level FROM train)
+SELECT customer_id, level, (payment_method IS NOT DISTINCT FROM level)::INTEGER AS value FROM split, levels"""
+
 _STRUCT_SELECT = ("CASE WHEN offer IS NULL OR offer = 'None' THEN 'Offer wasn''t made' ELSE offer END AS offer, "
                   "CASE WHEN interntet_service = 'No' THEN 'No internet' ELSE internet_type END AS internet_type, "
                   "round_even(TRY_CAST(trim(latitude) AS DECIMAL(38,18)), 5)::DOUBLE AS latitude, "
