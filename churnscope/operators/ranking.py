@@ -80,6 +80,46 @@ def running_totals(df: DataFrame, group_cols: Sequence[str], order_col: str, sum
     )
 
 
+def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float], slices: int = 1024) -> DataFrame:
+    """(column_name, distinct_values, quantiles) of numeric columns, interpolated like ``percentile``.
+
+    Equal values are counted first; the counts are then summed up slice by
+    slice of each column's range, so no task holds all values of a column.
+    Nulls are skipped, and a column without values has no row.
+    """
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in cols])
+    counts = cut_lineage(df.select(F.explode(cells).alias("_c")).select("_c.*").where("value is not null")
+                         .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n")))
+    ranges = counts.groupBy("column_name").agg(
+        F.min("value").alias("_lo"), F.max("value").alias("_hi"), F.sum("_n").alias("_total"),
+        F.count(F.lit(1)).alias("distinct_values"))  # one row per column
+    part = F.coalesce(F.try_divide(F.col("value") - F.col("_lo"), F.col("_hi") - F.col("_lo")), F.lit(0.0))
+    sliced = counts.join(F.broadcast(ranges), "column_name").withColumn(
+        "_slice", F.least(F.floor(part * slices), F.lit(slices - 1)))
+    before = Window.partitionBy("column_name").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sliced.groupBy("column_name", "_slice").agg(F.sum("_n").alias("_size")).select(
+        "column_name", "_slice", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("column_name", "_slice").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    # At most ``slices`` rows per column.
+    placed = sliced.join(F.broadcast(offsets), ["column_name", "_slice"]).withColumn(
+        "_reached", F.col("_offset") + F.sum("_n").over(within))
+
+    def at(index: Column) -> Column:
+        return F.min(F.when(F.col("_reached") > index, F.col("value")))
+
+    ends = []
+    for i, p in enumerate(probs):
+        place = F.lit(float(p)) * (F.col("_total") - 1)
+        ends += [at(F.floor(place)).alias(f"_a{i}"), at(F.ceil(place)).alias(f"_b{i}")]
+    found = placed.groupBy("column_name", "distinct_values", "_total").agg(*ends)
+    between = []
+    for i, p in enumerate(probs):
+        place = F.lit(float(p)) * (F.col("_total") - 1)
+        share = place - F.floor(place)
+        between.append((1 - share) * F.col(f"_a{i}") + share * F.col(f"_b{i}"))
+    return found.select("column_name", "distinct_values", F.array(*between).alias("quantiles"))
+
+
 def global_row_number(df: DataFrame, order_cols: Sequence[str | Column], partitions: int | None = None,
                       name: str = "row_index") -> DataFrame:
     """0-based position of every row in a total order, computed in parallel.

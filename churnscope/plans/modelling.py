@@ -132,12 +132,12 @@ def _inbox_scorer(model: models.ChurnModel):
         as_customers = keyed.drop("customer_id").withColumnRenamed("_row_key", "customer_id")
         scored = model.score(scoring_rows(as_customers)).select(
             F.col("customer_id").alias("_row_key"), "probability", "prediction")
-        meta = keyed.select("_row_key", "source_file", "customer_id", "arrived_at")
+        meta = keyed.select("_row_key", "source_file", "customer_id", "arrived_at", "churn_label")
         return meta.join(scored, "_row_key").drop("_row_key")
     return score
 
 
-def _scored_stream(spark: SparkSession, data_dir: str, on_scores=None, name: str = "inbox_scoring") -> InboxStream:
+def scored_stream(spark: SparkSession, data_dir: str, on_scores=None, name: str = "inbox_scoring") -> InboxStream:
     model = load_or_fit(spark, data_dir)
     stream = InboxStream(spark, work_dir(spark, name, data_dir), scorer=_inbox_scorer(model), on_scores=on_scores)
     stream.run(data_dir, inbox_schema(spark, data_dir), file_glob=f"{INBOX}.parquet")
@@ -146,7 +146,7 @@ def _scored_stream(spark: SparkSession, data_dir: str, on_scores=None, name: str
 
 def score_inbox_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores each first-landed distinct valid inbox row once."""
-    return _scored_stream(spark, data_dir).read("scores").select(
+    return scored_stream(spark, data_dir).read("scores").select(
         "source_file", "customer_id", "arrived_at", "probability", "prediction")
 
 
@@ -155,7 +155,7 @@ def upsert_latest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     target = work_dir(spark, "latest_scores", data_dir)
 
     def merge(scores: DataFrame, batch_id: int) -> None:
-        upsert_latest(target, scores.withColumnRenamed("arrived_at", "scored_at"))
+        upsert_latest(target, scores.drop("churn_label").withColumnRenamed("arrived_at", "scored_at"))
 
-    _scored_stream(spark, data_dir, on_scores=merge, name="inbox_scoring_latest")
+    scored_stream(spark, data_dir, on_scores=merge, name="inbox_scoring_latest")
     return spark.read.parquet(target).select("customer_id", "source_file", "scored_at", "probability", "prediction")
