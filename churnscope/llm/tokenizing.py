@@ -9,6 +9,7 @@ its own, and the manifest that Spark commits names the file that counts.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -30,6 +31,9 @@ END_ID = 2
 VOCABULARY_FILE = "byte_bpe_50k.json"
 #: Pieces of text that an encoder remembers, at about 200 bytes each.
 REMEMBERED = 500_000
+#: White space other than the space and the line break, and a test for any of it beside one of these.
+OTHER_SPACES = [c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"]
+_MIXED_RUN = re.compile(r"[ \n][^\S \n]|[^\S \n][ \n]")
 
 
 class Encoder:
@@ -37,9 +41,9 @@ class Encoder:
 
     A byte-level vocabulary never merges across a single space or line break
     between other characters, so texts are cut there and each distinct piece is
-    encoded once. Texts with longer runs of white space or with special tokens,
-    and other kinds of vocabulary, are encoded as they are. Either way the ids are those
-    of the whole text.
+    encoded once. Texts where these stand beside other white space, texts with
+    special tokens, and other kinds of vocabulary, are encoded as they are.
+    Either way the ids are those of the whole text.
     """
 
     def __init__(self, path: str):
@@ -62,10 +66,13 @@ class Encoder:
         """The text's pieces, or None if it must be encoded as a whole.
 
         Every piece but the first had a space before it or begins with a line
-        break. Runs of white space are single tokens, hence the exceptions.
+        break. A run of white space is split in front of its last character
+        only, hence the exceptions: of all runs with a space or line break in
+        them, just two line breaks between other characters may be cut.
         """
         if (not self._by_piece or text[-1:] in (" ", "\n") or any(run in text for run in ("  ", " \n", "\n ", "\n\n\n"))
-                or any(s in text for s in self._special.values())):
+                or any(s in text for s in self._special.values())
+                or any(s in text for s in OTHER_SPACES) and _MIXED_RUN.search(text)):
             return None
         return text.replace("\n", " \n").split(" ")
 
