@@ -22,6 +22,29 @@ from churnscope.sources.tables import table_path
 _MARK = "\x01"
 #: Characters of context read on either side of a span.
 CONTEXT = 48
+#: Countries by the length of their account numbers (IBAN).
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|FK|FO|GL|NL|SD",
+    19: "MK|SI",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|OM|SO|TL",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "AO|CV|GW|LY|MZ|PT|ST",
+    26: "DZ|IR|IS|TR",
+    27: "BI|BL|CF|CG|CM|DJ|FR|GA|GF|GP|GQ|GR|IT|KM|MC|MF|MG|MQ|MR|NC|PF|PM|RE|SM|TD|TF|WF|YT",
+    28: "AL|AZ|BF|BJ|BY|CI|CY|DO|GT|HN|HU|LB|MA|ML|NE|NI|PL|SN|SV|TG",
+    29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU|YE",
+    31: "MT|SC",
+    32: "LC",
+    33: "RU",
+}
+#: A number ends at its country's length, whatever capitals or digits follow behind a space.
+_IBAN = "|".join(rf"(?:{countries})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}" for length, countries in IBAN_COUNTRIES.items())
 
 
 @dataclass(frozen=True)
@@ -48,7 +71,7 @@ KINDS = (
          0.7, r"(?i)card|visa|master|pay|credit", r"(?i)order|serial|isbn|tracking"),
     Kind("phone", "+", r"\+[0-9][\x20().0-9-]+[0-9]",
          0.8, r"(?i)call|phone|tel|mobile|fax|whatsapp", r"(?i)score|points"),
-    Kind("iban", "", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])",
+    Kind("iban", "", rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{_IBAN})(?![A-Za-z0-9])",
          0.9, r"(?i)iban|bank|account|konto|cuenta|compte", r"(?i)example", 0.5),
 )
 #: Kinds whose spans are always reported, whatever their context says.
