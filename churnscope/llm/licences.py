@@ -1,8 +1,8 @@
 """Licence scan by sentence rules.
 
-A text is cut into sentences and lines. Sentences that mention licensing are
-normalised (case, spaces, quotes) and recognised as known licence sentences,
-which turns the text into a short sequence of sentence names. Ordered rules
+A text is cut into sentences, which may run over several lines. Those that
+mention licensing are normalised (case, spaces) and searched for known licence
+statements, which turns the text into a short sequence of sentence names. Ordered rules
 then match runs of names to licences: 'redistribution' followed by 'keep source
 notice' and 'keep binary notice' is a BSD licence, with 'no endorsement' in
 addition it is the three-clause one.
@@ -20,28 +20,36 @@ from pyspark.sql import functions as F
 from churnscope.llm.batches import limit_text_batches
 from churnscope.sources.tables import table_path
 
-#: Cheap test for texts worth cutting into sentences.
-MENTIONS = (r"(?i)licen[sc]e|copyright|copyleft|public domain|all rights reserved|permission|redistribut|warrant"
-            r"|spdx|creative commons|\bcc0\b|\bcc[ -]by\b")
+#: Words that only sentences about licensing or rights use.
+_LICENSING = r"licen[sc]e|copyright|copyleft|permission|redistribut|warrant"
+#: Cheap test for texts and sentences worth a closer look: whatever a pattern of SENTENCES matches passes it.
+#: A space stands for any gap between words, line breaks and comment marks included.
+MENTIONS = "(?i)" + (_LICENSING + r"|spdx|creative commons|\bcc0\b|\bcc by|\b[al]?gpl|later version|public domain|all rights reserved"
+                     r"|endorse or promote|advertising materials|provided[^a-z0-9]{1,9}as is|\(c\) |© "
+                     ).replace(" ", r"[\s*#/;%>|-]+")
+#: From a licence's name to its version, unless another statement begins in between.
+_VERSION = (r"(?:(?:(?!\b(?:gnu|mit|bsd|isc|apache|mozilla|eclipse|creative|copyright|permission|redistribution|all rights|public domain) "
+            r"|\(c\))[^0-9])*(?P<v>[0-9](?:\.[0-9])?)(?![0-9]))?")
+_SHORT = r"gpl(?![a-uw-z])(?:(?:version|[ ,v-])*(?P<w>[0-9](?:\.[0-9])?)(?![0-9]))?"
 
 #: Known licence sentences: name, and pattern over the normalised sentence. '{v}' stands for a version.
 SENTENCES = (
     ("spdx", r"spdx-license-identifier: ?(?P<name>[a-z0-9.+-]+)"),
     ("cc0", r"\bcc0\b|creative commons zero"),
     ("cc", r"(?:creative commons|\bcc)[ -](?P<name>by(?:-(?:nc|sa|nd))*|attribution(?:-(?:noncommercial|sharealike|noderivatives"
-           r"|noderivs))*)\b[^0-9]*(?P<v>[0-9]\.[0-9])?"),
-    ("agpl", r"(?:gnu )?affero general public license[^0-9]*(?P<v>[0-9](?:\.[0-9])?)?|\bagpl[ v-]*(?P<w>[0-9](?:\.[0-9])?)?"),
-    ("lgpl", r"gnu (?:lesser|library) general public license[^0-9]*(?P<v>[0-9](?:\.[0-9])?)?|\blgpl[ v-]*(?P<w>[0-9](?:\.[0-9])?)?"),
-    ("gpl", r"gnu general public license[^0-9]*(?P<v>[0-9](?:\.[0-9])?)?|\bgpl[ v-]*(?P<w>[0-9](?:\.[0-9])?)?"),
-    ("later", r"^(?:.* )?any later version\b"),
-    ("apache", r"apache (?:software )?license[^0-9]*(?P<v>[0-9](?:\.[0-9])?)?"),
-    ("mozilla", r"mozilla public license[^0-9]*(?P<v>[0-9](?:\.[0-9])?)?"),
-    ("eclipse", r"eclipse public license[^0-9]*(?P<v>[0-9](?:\.[0-9])?)?"),
+           r"|noderivs))*)\b" + _VERSION),
+    ("agpl", rf"(?:gnu )?affero general public license{_VERSION}|\ba{_SHORT}"),
+    ("lgpl", rf"gnu (?:lesser|library) general public license{_VERSION}|\bl{_SHORT}"),
+    ("gpl", rf"gnu general public license{_VERSION}|\b{_SHORT}"),
+    ("later", r"(?<!\S)any later version\b"),
+    ("apache", r"apache (?:software )?license" + _VERSION),
+    ("mozilla", r"mozilla public license" + _VERSION),
+    ("eclipse", r"eclipse public license" + _VERSION),
     ("mit_name", r"\b(?:mit|expat|x11) licen[sc]e"),
     ("bsd_name", r"\b(?:(?P<v>[0-4])-clause )?bsd(?:[ -](?P<w>[0-4])-clause)? licen[sc]e"),
     ("isc_name", r"\bisc licen[sc]e"),
     ("mit_grant", r"permission is hereby granted, free of charge, to any person obtaining a copy"),
-    ("isc_grant", r"permission to use, copy, modify, and/?(?:or)? distribute this software for any purpose"),
+    ("isc_grant", r"permission to use, copy, modify, and(?: or)? distribute this software for any purpose"),
     ("keep_notice", r"the above copyright notice and this permission notice shall be included"),
     ("redistribution", r"redistribution and use in source and binary forms"),
     ("keep_source", r"redistributions of source code must retain"),
@@ -51,7 +59,7 @@ SENTENCES = (
     ("public_domain", r"public domain"),
     ("reserved", r"all rights reserved"),
     ("no_warranty", r"(?:without warranty|without warranties|provided .{0,3}as is)"),
-    ("copyright", r"(?:copyright|\(c\)|©) .*[0-9]{4}"),
+    ("copyright", r"(?:copyright|\(c\)|©) .*?[0-9]{4}"),
     ("unknown", r"licen[sc]ed? under|under the terms of|released under|subject to the .* licen[sc]e"),
 )
 _SENTENCES = [(name, re.compile(pattern)) for name, pattern in SENTENCES]
@@ -78,26 +86,39 @@ RULES = (
 )
 _RULES = [(name, re.compile(r"(?<!\S)" + pattern)) for name, pattern in RULES]
 _PARTS = {"attribution": "BY", "noncommercial": "NC", "sharealike": "SA", "noderivatives": "ND", "noderivs": "ND"}
-#: A sentence ends at a line break or at a stop before white space.
-_END = re.compile(r"(?<=[.;!?])\s+|\n")
-_MENTIONS = re.compile(MENTIONS.replace("(?i)", ""), re.I)
+#: Comment marks at the start of a line.
+_MARKS = re.compile(r"^[^\S\n]*(?:[*#/;%>|]+|--+|<!--)?[^\S\n]*", re.M)
+#: A sentence ends at a blank line or at a stop before white space, other than that of 'v. 2.0'.
+_END = re.compile(r"(?<=[.!?])(?<!\sv\.)\s+|\n{2,}")
+_MENTIONS = re.compile(MENTIONS)
+_ABOUT_LICENSING = re.compile(_LICENSING)
+#: Statements that name no licence: an unknown one may stand beside them.
+_NO_LICENCE = {"copyright", "reserved", "no_warranty", "unknown"}
+
+
+def _statements(plain: str) -> list[tuple[str, str]]:
+    """Statements of a normalised sentence in order; of overlapping ones, the first in SENTENCES."""
+    taken = []
+    for name, pattern in _SENTENCES:
+        if name == "unknown" and not (_ABOUT_LICENSING.search(plain) and {t[2] for t in taken} <= _NO_LICENCE):
+            continue
+        for m in pattern.finditer(plain):
+            if all(m.end() <= start or end <= m.start() for start, end, *_ in taken):
+                groups = m.groupdict()
+                detail = "-".join(g for g in (groups.get("name"), groups.get("v") or groups.get("w")) if g)
+                taken.append((m.start(), m.end(), name, detail))
+    # 'GPL' beside 'GPL 3' and the public domain beside CC0 say nothing new.
+    said = {name for *_, name, detail in taken if detail or name == "cc0"}
+    return list(dict.fromkeys((name, detail) for *_, name, detail in sorted(taken)
+                              if detail or name == "cc0" or name not in said and not (name == "public_domain" and "cc0" in said)))
 
 
 def sentence_names(text: str) -> list[tuple[str, str]]:
-    """Names of the licence sentences of a text in order, each with its version or variant."""
+    """Names of the licence statements of a text in order, each with its version or variant."""
     found = []
-    for sentence in _END.split(text):
-        if not (_MENTIONS.search(sentence) or "later version" in sentence or "advertis" in sentence or "endorse" in sentence):
-            continue
-        plain = re.sub(r"[\s*#/]+", " ", sentence.lower().replace("licence", "license")).strip()
-        for name, pattern in _SENTENCES:
-            if m := pattern.search(plain):
-                groups = m.groupdict()
-                found.append((name, "-".join(g for g in (groups.get("name"), groups.get("v") or groups.get("w")) if g)))
-                # A version may be followed by 'or any later version' in the same sentence.
-                if name in ("agpl", "lgpl", "gpl") and "any later version" in plain:
-                    found.append(("later", ""))
-                break
+    for sentence in _END.split(_MARKS.sub("", text)):
+        if _MENTIONS.search(sentence):
+            found += _statements(re.sub(r"[\s*#/]+", " ", sentence.lower().replace("licence", "license")).strip())
     return found
 
 
