@@ -2,8 +2,12 @@
 
 Each stage takes the documents that the stage before it kept, and is written as
 Parquet before the next one reads it: no stage is computed twice, and a lost
-executor costs one stage at most. All stages but the last return the columns
-of ``documents``.
+executor costs one stage at most.
+
+Ids may be missing or shared by several documents, so stages decide by row: the
+first one numbers the rows it keeps, and the number is stored with them until
+mixing has repeated rows. All stages but the last also return the columns of
+``documents``.
 """
 
 from __future__ import annotations
@@ -24,47 +28,55 @@ from churnscope.session import cut_lineage, work_dir
 from churnscope.sources.tables import table_path
 
 
+#: Column with the unique number of a row.
+ROW = "row_id"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with row numbers: the stored ones, or new ones that are materialised so that they stay the same."""
+    return docs if ROW in docs.columns else cut_lineage(docs.withColumn(ROW, F.monotonically_increasing_id()))
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose doc_id is in ``dropped``."""
-    return docs.join(bounded_broadcast(cut_lineage(dropped.select("doc_id"))), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the rows whose number is in ``dropped``."""
+    return docs.join(bounded_broadcast(cut_lineage(dropped.select(ROW))), ROW, "left_anti")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the compression classifier accepts."""
+    """Documents that the compression classifier accepts, numbered."""
     model = fit_on_labels(docs, spark.read.parquet(table_path(sf_dir, "labels")))
-    return docs.where(quality_score(model, F.col("text")) >= THRESHOLD)
+    return docs.where(quality_score(model, F.col("text")) >= THRESHOLD).withColumn(ROW, F.monotonically_increasing_id())
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, that of the smallest id, of each group of near duplicates.
 
-    Rows that share an id count as one document: one of them stays. Rows
-    without an id cannot be told apart and all stay.
+    A document without an id only stays if its whole group has none.
     """
-    kept = _without(docs, near_duplicates(docs).where(F.col("component_id") != F.col("doc_id")))
-    repeated = bounded_broadcast(cut_lineage(
-        docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")))
-    # Only repeated ids are worth a shuffle of whole texts.
-    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(
-        kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"]))
+    rows = _numbered(docs)
+    others = cut_lineage(near_duplicates(rows, ROW).where(F.col("component_id") != F.col(ROW)).select(ROW, "component_id"))
+    # Each group is named after one of its rows, which is not among the others.
+    members = others.unionAll(others.select(F.col("component_id").alias(ROW), "component_id").distinct())
+    placed = cut_lineage(rows.select(ROW, "doc_id").join(bounded_broadcast(members), ROW))
+    first = placed.groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW))[ROW].alias("_kept"))
+    dropped = placed.join(bounded_broadcast(first), "component_id").where(F.col(ROW) != F.col("_kept"))
+    return _without(rows, dropped).select(docs.columns)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without benchmark passages to speak of."""
-    judged = contamination(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
-    return _without(docs, judged.where("contaminated"))
+    rows = _numbered(docs)
+    judged = contamination(rows, spark.read.parquet(table_path(sf_dir, "benchmark")), ROW)
+    return _without(rows, judged.where("contaminated")).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix takes them.
-
-    Rows that share an id, or have none, are each taken as often as the least
-    taken of them.
-    """
-    plan = plan_mix(docs, word_count(F.col("text")))
-    taken = plan.groupBy(F.col("doc_id").alias("_taken")).agg(F.min("copies").alias("_copies")).where("_copies > 0")
-    return docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_taken"))).withColumn(
-        "_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns)
+    """Documents as often as the mix takes them, without row numbers: those of repeated rows are no longer unique."""
+    rows = _numbered(docs)
+    taken = plan_mix(rows, word_count(F.col("text")), ROW).where("copies > 0").select(ROW, F.col("copies").alias("_copies"))
+    return rows.join(taken, ROW).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(
+        [c for c in docs.columns if c != ROW])
 
 
 def pack_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -38,6 +38,23 @@ def test_mix_keeps_rows_apart(spark, docs):
     assert not {None, ""} & set(times)
 
 
+def test_rows_without_or_with_shared_ids_are_judged_one_by_one(spark, scratch):
+    passage, other = words("asked", 30), words("other", 30)
+    spark.createDataFrame([("q", passage)], "item_id string, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    docs = spark.createDataFrame([
+        (None, "a", "en", other, 0), (None, "a", "en", other, 0), (None, "a", "en", passage, 0), (None, "a", "en", "", 0),
+        (7, "a", "en", words("seven", 30), 0), (7, "a", "en", words("also", 30), 0), (7, "a", "en", passage, 0), (9, "a", "en", other, 0)],
+        SCHEMA)
+    texts = lambda df: sorted(r.text for r in df.select("text").collect())
+    once = pipeline.keep_one_of_each(spark, docs, scratch)
+    assert texts(once) == sorted(["", other, passage, words("seven", 30), words("also", 30)])
+    assert ids(once) == [None, 7, 7, 7, 9]
+    clean = pipeline.keep_uncontaminated(spark, docs, scratch)
+    assert texts(clean) == sorted(["", other, other, other, words("seven", 30), words("also", 30)])
+    # One source alone is taken as it is, but for the empty text.
+    assert texts(pipeline.mix_sources(spark, docs, scratch)) == sorted(r.text for r in docs.collect() if r.text)
+
+
 @pytest.mark.parametrize("stage", [pipeline.keep_one_of_each, pipeline.mix_sources])
 def test_empty_table(spark, stage):
     assert stage(spark, spark.createDataFrame([], SCHEMA), "").collect() == []
