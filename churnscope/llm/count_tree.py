@@ -19,9 +19,8 @@ FRONTIER = 200_000
 
 
 def group_counts(tokens: np.ndarray) -> np.ndarray:
-    """Tokens (64-bit hashes) per group, at most 65,535."""
-    counts = np.bincount((tokens >> np.uint64(20)).astype(np.int64) % GROUPS, minlength=GROUPS)
-    return np.minimum(counts, 65_535).astype(np.uint16)
+    """Tokens (64-bit hashes) per group."""
+    return np.bincount((tokens >> np.uint64(20)).astype(np.int64) % GROUPS, minlength=GROUPS).astype(np.uint32)
 
 
 def may_link(shared: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:

@@ -250,7 +250,7 @@ def _starts(table: pa.Table) -> np.ndarray:
 def _cross_pairs(group: pa.Table, percent: int) -> Iterator[pa.RecordBatch]:
     column = lambda name: group.column(name).to_numpy()
     prints, sizes, roots, own = column("print"), column("size"), column("root"), column("own")
-    counts = np.frombuffer(b"".join(group.column("counts").to_pylist()), np.uint16).reshape(-1, GROUPS)
+    counts = np.frombuffer(b"".join(group.column("counts").to_pylist()), np.uint32).reshape(-1, GROUPS)
     same = column("i")[0] == column("j")[0]
     left, right = (np.flatnonzero(own == column(side)[0]) for side in ("i", "j"))
     if not len(left) or not len(right):

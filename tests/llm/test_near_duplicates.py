@@ -71,3 +71,11 @@ def test_tree_finds_every_pair_within_the_bound():
     shared = np.minimum(counts[:, None], counts[None]).sum(axis=2, dtype=np.int64)
     want = np.argwhere(may_link(shared, sizes[:, None] + sizes[None], 75))
     assert sorted(zip(q.tolist(), p.tolist())) == sorted(map(tuple, want.tolist()))
+
+
+def test_bound_holds_for_huge_sets():
+    # All in one group, far more than 16 bits can count.
+    counts = group_counts(np.arange(200_000, dtype=np.uint64))[None]
+    sizes = np.array([200_000])
+    query, point = CountTree(counts, sizes).search(counts, sizes, 75)
+    assert (query.tolist(), point.tolist()) == ([0], [0])
