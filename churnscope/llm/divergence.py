@@ -28,7 +28,7 @@ DOCUMENTS = 30
 #: Terms that a report names for each source.
 TOP_TERMS = 50
 #: Different words that a task counts before it hands them on, at about 200 bytes each.
-COUNTED = 400_000
+COUNTED = 700_000
 #: Added to each count, and the scale of shares.
 PRIOR, SCALE = 5, 1_000_000_000
 
@@ -96,8 +96,10 @@ def divergence(docs: DataFrame, text: str = "text", lang: str = "lang", source:
 
     frequent = counted.groupBy("digest").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= documents).select("digest")
     used = counted.where("term IS NOT NULL").join(bounded_broadcast(cut_lineage(frequent)), "digest")
+    # Distinct words first: that hashes, while a smallest word is found by sorting.
     word = F.struct("lang", "term")
-    names = cut_lineage(used.groupBy("digest").agg(F.min(word).alias("least"), F.max(word).alias("largest")))
+    names = cut_lineage(used.select("digest", "lang", "term").distinct().groupBy("digest").agg(
+        F.min(word).alias("least"), F.max(word).alias("largest")))
     shared = cut_lineage(names.where("least != largest").select("digest", F.lit(True).alias("shared")))
     # A digest that stands for several words is told apart by the word; all others need none.
     told = F.when(F.col("shared"), F.concat_ws("\0", "lang", "term")).otherwise(F.lit(""))

@@ -29,7 +29,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnscope.llm.batches import limit_text_batches
+from churnscope.llm.batches import limit_text_batches, tidy
 from churnscope.llm.components import compact, components
 from churnscope.llm.count_tree import GROUPS, CountTree, group_counts, may_link
 from churnscope.llm.shingles import mix, shingle_sets
@@ -41,7 +41,7 @@ PERCENT = 75
 #: Texts turned into shingles at a time.
 BATCH = 2_000
 #: Shingles counted in one task, about 60 bytes each.
-COUNTED = 1_500_000
+COUNTED = 1_000_000
 #: Bytes kept of a shingle's hash once its range is known: two sets of thousands of
 #: shingles still meet by chance less than once in a billion comparisons.
 HASH_BYTES = 6
@@ -72,7 +72,7 @@ def set_table(docs: DataFrame, key: str, text: str, words: int) -> DataFrame:
 
     kind = docs.schema[key].dataType.simpleString()
     return docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(
-        sets, f"key {kind}, n_shingles long, print long")
+        tidy(sets), f"key {kind}, n_shingles long, print long")
 
 
 def _packed(tokens: np.ndarray) -> bytes:
@@ -180,10 +180,10 @@ def linkable_sets(docs: DataFrame, text: str, words: int, percent: int, shingles
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows[i:i + 1000]), kinds)],
                                              names=["print", "size", "tokens", "cells", "counts"])
 
-    counted = docs.select(F.col(text).alias("text")).mapInArrow(deal, _DEALT).repartition(ranges, "target").mapInArrow(
-        count, _DEALT)
+    counted = docs.select(F.col(text).alias("text")).mapInArrow(tidy(deal), _DEALT).repartition(ranges, "target").mapInArrow(
+        tidy(count), _DEALT)
     return counted.repartition(ranges, "target").mapInArrow(
-        finish, "print long, size long, tokens binary, cells array<long>, counts binary")
+        tidy(finish), "print long, size long, tokens binary, cells array<long>, counts binary")
 
 
 def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -201,7 +201,7 @@ def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     one = sets.select(F.col("print").alias("a"), F.col("tokens").alias("x"), F.col("size").alias("n"))
     two = sets.select(F.col("print").alias("b"), F.col("tokens").alias("y"), F.col("size").alias("m"))
     return pairs.join(one, "a").join(two, "b").select("a", "b", "x", "y", (F.col("n") + F.col("m")).alias("sizes")
-                                                      ).mapInArrow(verify, "a long, b long")
+                                                      ).mapInArrow(tidy(verify), "a long, b long")
 
 
 def tree_pairs(members: DataFrame, percent: int) -> DataFrame:
@@ -232,7 +232,7 @@ def tree_pairs(members: DataFrame, percent: int) -> DataFrame:
 
     spread = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     grouped = placed.repartition(spread, "cell", "i", "j").sortWithinPartitions("cell", "i", "j")
-    return grouped.mapInArrow(search, "a long, b long")
+    return grouped.mapInArrow(tidy(search), "a long, b long")
 
 
 def _starts(table: pa.Table) -> np.ndarray:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -21,7 +22,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from churnscope.llm.batches import limit_text_batches
+from churnscope.llm.batches import TEXTS, limit_text_batches, tidy
 from churnscope.llm.packed_ids import NO_ID, PackedReader, PackedWriter, bit_width
 from churnscope.session import work_dir
 from churnscope.sources.tables import table_path
@@ -31,6 +32,8 @@ END_ID = 2
 VOCABULARY_FILE = "byte_bpe_50k.json"
 #: Pieces of text that an encoder remembers, at about 200 bytes each.
 REMEMBERED = 500_000
+#: How byte-level vocabularies write a space.
+BYTE_SPACE = "\u0120"
 #: White space other than the space and the line break, and a test for any of it beside one of these.
 OTHER_SPACES = [c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"]
 _MIXED_RUN = re.compile(r"[ \n][^\S \n]|[^\S \n][ \n]")
@@ -56,7 +59,13 @@ class Encoder:
         split = self._tokenizer.pre_tokenizer
         self._by_piece = (isinstance(split, ByteLevel) and split.use_regex and not split.add_prefix_space
                           and self._tokenizer.normalizer is None and bool(self._special))
+        pieces = self._tokenizer.get_vocab(with_added_tokens=True)
+        #: Which ids stand for a space and what follows it.
+        self._spaced = np.zeros(max(pieces.values(), default=0) + 1, dtype=bool)
+        self._spaced[[i for piece, i in pieces.items() if piece[0] == BYTE_SPACE]] = True
         self._known: dict[str, bytes] = {}
+        self._endings: dict[str, bytes] = {}
+        self._again: set[str] = set()
 
     def _encode_whole(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, dtype=np.uint32)
@@ -77,35 +86,53 @@ class Encoder:
         return text.replace("\n", " \n").split(" ")
 
     def _learn(self, pieces: set[str]) -> None:
-        """Encode new pieces in one go, parted by a special token.
+        """Encode new pieces in one go.
 
-        Letters and the full stop or comma behind them never merge, so a word
-        is encoded once for both.
+        Letters and the punctuation behind them never merge, so a word is
+        encoded once for all its endings. Words of letters stand behind their
+        spaces, which tell where their ids begin; other pieces are parted by a
+        special token.
         """
-        marked = {p for p in pieces if p[-1:] in (".", ",") and p[:-1].lstrip("\n").isalpha()}
-        fresh = [p for p in {*(pieces - marked), *(p[:-1] for p in marked)} if p not in self._known]
-        (mark, between), *_ = self._special.items()
-        if fresh:
-            ids = self._encode_whole([between.join([p if p[:1] == "\n" else f" {p}" for p in fresh])])[0]
-            data, start = ids.tobytes(), 0
-            for piece, end in zip(fresh, [*np.flatnonzero(ids == mark).tolist(), len(ids)], strict=True):
-                self._known[piece] = data[4 * start:4 * end]
-                start = end + 1
-        signs = dict(zip(".,", (ids.tobytes() for ids in self._encode_whole([".", ","]))))
-        for p in marked:
-            self._known[p] = self._known[p[:-1]] + signs[p[-1]]
+        stems = {p: p.rstrip(string.punctuation) for p in pieces}
+        ended = {p: stem for p, stem in stems.items() if stem.isalpha()}
+        words = [w for w in set(ended.values()) if w not in self._known]
+        if words:
+            ids = self._encode_whole([" " + " ".join(words)])[0]
+            self._keep(words, ids, np.flatnonzero(self._spaced[ids]), 0)
+        if others := [p for p in pieces if p not in ended]:
+            (mark, between), *_ = self._special.items()
+            ids = self._encode_whole(["".join(f"{between}{p}" if p[:1] == "\n" else f"{between} {p}" for p in others)])[0]
+            self._keep(others, ids, np.flatnonzero(ids == mark), 1)
+        endings = [e for e in {p[len(stem):] for p, stem in ended.items()} if e not in self._endings]
+        self._endings.update(zip(endings, (ids.tobytes() for ids in self._encode_whole(endings))))
+        known, signs = self._known, self._endings
+        known.update({p: known[stem] + signs[p[len(stem):]] for p, stem in ended.items()})
+
+    def _keep(self, pieces: list[str], ids: np.ndarray, starts: np.ndarray, skip: int) -> None:
+        """Remember the ids of ``pieces``, which begin ``skip`` places behind ``starts``."""
+        data, ends = ids.tobytes(), [*(4 * starts[1:]).tolist(), 4 * len(ids)]
+        for piece, start, end in zip(pieces, (4 * (starts + skip)).tolist(), ends, strict=True):
+            self._known[piece] = data[start:end]
+
+    def _forget(self) -> None:
+        """Make room, keeping the pieces that were met again: most new ones never are."""
+        kept = self._again if len(self._again) < REMEMBERED // 2 else ()
+        self._known, self._endings, self._again = {p: self._known[p] for p in kept}, {}, set()
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """Ids of each text, in order."""
-        for i in range(0, len(texts), 256):
-            part = texts[i:i + 256]
+        for i in range(0, len(texts), TEXTS):
+            part = texts[i:i + TEXTS]
             cut = [self._cut(t) for t in part]
             # The first piece has no space before it, so it is encoded by itself.
             whole = iter(self._encode_whole([t if c is None else c[0] for t, c in zip(part, cut)]))
             if len(self._known) > REMEMBERED:
-                self._known.clear()
-            if new := {p for c in cut if c for p in c[1:]}.difference(self._known):
+                self._forget()
+            pieces = set().union(*(c[1:] for c in cut if c))
+            if new := pieces.difference(self._known):
+                pieces -= new
                 self._learn(new)
+            self._again |= pieces
             for c in cut:
                 head = next(whole)
                 yield head if c is None else np.concatenate(
@@ -164,7 +191,7 @@ def write_tokens(docs: DataFrame, vocabulary: str, out_dir: str, key: str = "doc
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     ordered = rows.repartitionByRange("key").sortWithinPartitions("key", "text")
     manifest = f"{out_dir}/manifest"
-    ordered.mapInArrow(write, "path string, first_id long, documents long, ids long").write.parquet(manifest)
+    ordered.mapInArrow(tidy(write), "path string, first_id long, documents long, ids long").write.parquet(manifest)
     return spark.read.parquet(manifest)
 
 
@@ -191,7 +218,7 @@ def read_documents(manifest: DataFrame, out_dir: str, key: str = "doc_id") -> Da
                         names=[key, "start", "n_tokens", "ids_crc32"])
 
     return placed.repartition(files, "path").mapInArrow(
-        read, f"`{key}` long, start long, n_tokens long, ids_crc32 long")
+        tidy(read), f"`{key}` long, start long, n_tokens long, ids_crc32 long")
 
 
 def packed_corpus(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
