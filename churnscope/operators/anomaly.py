@@ -6,17 +6,19 @@ reproducible and needs one pass; each tree's sample is then capped at the
 rows with the smallest hashes. Trees grow in ``applyInPandas`` (one small
 group per tree). The fitted forest has at most trees x (2 x sample_size - 1)
 nodes, so it is broadcast and rows are scored in Arrow batches with
-``mapInPandas``. Score = 2^(-E[h(x)] / c(sample_size)).
+a pandas function. Score = 2^(-E[h(x)] / c(sample_size)).
 """
 
 from __future__ import annotations
 
+import json
 import math
+import os
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 EULER = 0.5772156649015329
@@ -65,6 +67,21 @@ def _grow(features: Sequence[str], depth_limit: int, seed: int):
     return grow
 
 
+def total_path(trees: list[tuple[np.ndarray, ...]], x: np.ndarray) -> np.ndarray:
+    """Path lengths of all rows of ``x``, summed over the trees."""
+    total = np.zeros(len(x))
+    for feature, threshold, left, right, size in trees:
+        node, depth = np.zeros(len(x), dtype=int), np.zeros(len(x))
+        active = np.flatnonzero(feature[node] >= 0)
+        while len(active):
+            at = node[active]
+            node[active] = np.where(x[active, feature[at]] < threshold[at], left[at], right[at])
+            depth[active] += 1
+            active = active[feature[node[active]] >= 0]
+        total += depth + average_path(size[node])
+    return total
+
+
 class IsolationForestModel:
     def __init__(self, features: Sequence[str], nodes: pd.DataFrame, sample_size: int, cutoff: float | None = None):
         self.features = list(features)
@@ -80,45 +97,37 @@ class IsolationForestModel:
                           g["right"].to_numpy(), g["size"].to_numpy()))
         return trees
 
-    def score(self, df: DataFrame, key: str = "customer_id") -> DataFrame:
-        """Adds ``anomaly_score`` in (0, 1] (and ``outlier_label`` once a cut-off is set)."""
-        spark = df.sparkSession
-        forest = spark.sparkContext.broadcast(self._arrays())
-        feats = self.features
+    def score_column(self, df: DataFrame) -> Column:
+        """The anomaly score of ``df``'s rows, in (0, 1]; missing inputs count as 0."""
+        forest = df.sparkSession.sparkContext.broadcast(self._arrays())
         norm = float(average_path([self.sample_size])[0]) or 1.0
 
-        euler = EULER
-
-        def c(n):
-            # Local copy of average_path so the function ships without this module.
-            n = np.asarray(n, dtype=float)
-            out = np.zeros_like(n)
-            big = n > 2
-            out[big] = 2.0 * (np.log(n[big] - 1.0) + euler) - 2.0 * (n[big] - 1.0) / n[big]
-            out[n == 2] = 1.0
-            return out
-
-        def score_batches(batches):
+        @F.pandas_udf("double")
+        def score(inputs: pd.Series) -> pd.Series:
             trees = forest.value
-            for pdf in batches:
-                x = pdf[feats].to_numpy(dtype=float)
-                total = np.zeros(len(x))
-                for feature, threshold, left, right, size in trees:
-                    node = np.zeros(len(x), dtype=int)
-                    depth = np.zeros(len(x))
-                    active = feature[node] >= 0
-                    while active.any():
-                        f = feature[node[active]]
-                        go_left = x[active, f] < threshold[node[active]]
-                        node[active] = np.where(go_left, left[node[active]], right[node[active]])
-                        depth[active] += 1
-                        active = feature[node] >= 0
-                    total += depth + c(size[node])
-                s = np.power(2.0, -(total / len(trees)) / norm)
-                yield pd.DataFrame({key: pdf[key], "anomaly_score": s})
-
-        scored = df.select(key, *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in feats]) \
-            .mapInPandas(score_batches, f"{key} string, anomaly_score double")
+            x = np.stack(inputs.to_list()) if len(inputs) else np.zeros((0, 1))
+            return pd.Series(np.power(2.0, -(total_path(trees, x) / len(trees)) / norm))
+
+        return score(F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in self.features]))
+
+    def save(self, path: str) -> None:
+        spark = SparkSession.getActiveSession()
+        spark.createDataFrame(self.nodes).coalesce(1).write.mode("overwrite").parquet(os.path.join(path, "nodes"))
+        params = {"features": self.features, "sample_size": self.sample_size, "cutoff": self.cutoff}
+        spark.createDataFrame([(json.dumps(params),)], "params string").coalesce(1).write.mode("overwrite").text(
+            os.path.join(path, "params"))
+
+    @staticmethod
+    def load(path: str) -> "IsolationForestModel":
+        spark = SparkSession.getActiveSession()
+        params = json.loads(spark.read.text(os.path.join(path, "params")).first()[0])
+        # As many rows as the forest has nodes: trees x (2 x sample_size - 1) at most.
+        return IsolationForestModel(params["features"], spark.read.parquet(os.path.join(path, "nodes")).toPandas(),
+                                    params["sample_size"], params["cutoff"])
+
+    def score(self, df: DataFrame, key: str = "customer_id") -> DataFrame:
+        """Adds ``anomaly_score`` in (0, 1] (and ``outlier_label`` once a cut-off is set)."""
+        scored = df.select(key, self.score_column(df).alias("anomaly_score"))
         if self.cutoff is not None:
             scored = scored.withColumn("outlier_label", (F.col("anomaly_score") > F.lit(self.cutoff)).cast("int"))
         return scored

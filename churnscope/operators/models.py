@@ -1,8 +1,9 @@
 """Churn classifiers: preprocessing, training, scoring and persistence.
 
 ``fit_preprocessor`` learns every statistic from training rows only and
-returns a ``PreprocessorModel`` whose state is small JSON parameters plus
-Parquet tables (kept cities, target encodings, training coordinates). The
+returns a ``PreprocessorModel`` whose state is small JSON parameters, Parquet
+tables (kept cities, target encodings, income donors, training coordinates)
+and two forests (ages, anomalies). The
 classifier is a Spark ML ``GBTClassifier`` weighted by the class balance;
 ``ChurnModel`` saves both in one folder and reloads them unchanged.
 """
@@ -10,61 +11,97 @@ classifier is a Spark ML ``GBTClassifier`` weighted by the class balance;
 from __future__ import annotations
 
 import json
+import math
 import os
 from collections.abc import Sequence
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier, MultilayerPerceptronClassifier
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import (GBTClassifier, MultilayerPerceptronClassificationModel,
+                                       MultilayerPerceptronClassifier)
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnscope.functions.columns import is_yes
+from churnscope.functions.columns import hash_uniform, is_yes
 from churnscope.operators import features, geo
+from churnscope.operators.anomaly import IsolationForestModel, fit_isolation_forest
+from churnscope.operators.donors import nearest_donors
 from churnscope.operators.features import FittedModel, MedianModel, TargetEncoderModel
 from churnscope.session import cut_lineage
 
-PAYMENT_METHODS = ["Bank Withdrawal", "Credit Card", "Mailed Check"]
 TARGET_ENCODED = ["city", "offer", "internet_type"]
 NUMERIC_INPUTS = [
-    "tenure_months", "cltv", "age_NA", "avg_monthly_gb_download", "monthly_charge", "latitude", "longitude",
-    "median_income", "n_refferals", "total_charges", "total_refunds", "total_long_dist_charges",
-    "number_of_dependents", "total_extra_data_charges", "zip_population",
+    "tenure_months", "cltv", "avg_monthly_gb_download", "monthly_charge", "latitude", "longitude", "n_refferals",
+    "total_charges", "total_refunds", "total_long_dist_charges", "number_of_dependents", "total_extra_data_charges",
+    "zip_population",
 ]
-# Model input columns, in order.
+ONE_HOT = "payment_method"
+# What an age is predicted from.
+AGE_INPUTS = ["senior", "avg_monthly_gb_download", "monthly_charge", "internet_type", "dependents"]
+AGE_BINS = 6
+# Model input columns, in order; the levels of ONE_HOT and the anomaly flag follow.
 FEATURES = [
     "internet_type", "dependents", "reffered_friend", "premium_support", "multiple_lines", "online_security",
     "online_backup", "device_prot_plan", "streaming_tv", "streaming_movies", "paperless_billing", "contract",
-    *[f"payment_method_{m}" for m in PAYMENT_METHODS],
     "tenure_months", "cltv", "missing_age_NA", "missing_median_income", "refund_present", "city", "offer",
     "age_NA", "premium_services", "avg_monthly_gb_download", "monthly_charge", "latitude", "longitude",
     "median_income", "n_refferals", "total_charges", "total_refunds", "total_long_dist_charges",
     "neighbors_within_10km", "number_of_dependents", "total_extra_data_charges", "zip_population",
 ]
+FLAG = "outlier_label"
+PREMIUM_SERVICES = ["online_security", "online_backup", "device_prot_plan", "premium_support"]
 
 
 class PreprocessorModel:
-    """Fitted preprocessing: raw feature rows to the numeric model inputs."""
+    """Fitted preprocessing: raw feature rows to the numeric model inputs.
+
+    In order: rare cities grouped, training neighbours counted, gaps and refunds
+    flagged, categories encoded, incomes filled from the nearest donors, ages
+    predicted and binned, anomalies flagged and, where asked for, all inputs
+    scaled. Rows never influence each other or the fitted state.
+    """
 
-    def __init__(self, parts: dict[str, FittedModel], params: dict, reference_points: DataFrame):
+    def __init__(self, parts: dict[str, FittedModel], params: dict, reference_points: DataFrame,
+                 ages: RandomForestRegressionModel | None, anomalies: IsolationForestModel | None = None):
         self.parts = parts
         self.params = params
         self.reference_points = reference_points
+        self.ages = ages
+        self.anomalies = anomalies
+
+    @property
+    def inputs(self) -> list[str]:
+        """Columns that the anomaly forest sees."""
+        return [*FEATURES, *self._levels()]
+
+    @property
+    def features(self) -> list[str]:
+        """The model inputs, in order."""
+        return [*self.inputs, FLAG]
 
-    def transform(self, df: DataFrame, training: bool = False) -> DataFrame:
-        """Adds the model input columns. ``training`` rows must carry ``fold``
-        and are target-encoded out of fold."""
-        out = df
-        out = out.withColumns({
+    def _levels(self) -> dict[str, str | None]:
+        return {f"{ONE_HOT}_{'missing' if v is None else v}": v for v in self.parts["levels"].params["levels"]}
+
+    def transform(self, df: DataFrame, training: bool = False, scaled: bool = False) -> DataFrame:
+        """The model inputs of every row, beside its key and, where present, split, target and fold.
+
+        ``training`` rows must carry ``fold`` and are target-encoded out of fold.
+        """
+        x = self._filled(self._encoded(df, training))
+        label = (self.anomalies.score_column(x) > F.lit(self.anomalies.cutoff)).cast("double")
+        x = x.withColumn(FLAG, F.coalesce(label, F.lit(0.0)))
+        return self.parts["scales"].transform(x) if scaled else x
+
+    def _encoded(self, df: DataFrame, training: bool) -> DataFrame:
+        """All inputs but the anomaly flag; ages are missing where they were, incomes are filled."""
+        out = df.withColumns({
             "missing_age_NA": F.col("age_NA").isNull().cast("double"),
             "missing_median_income": F.col("median_income").isNull().cast("double"),
             "refund_present": F.when(F.col("total_refunds") > 0, 1.0).otherwise(0.0),
-            "premium_services": F.when(sum(is_yes(c) for c in
-                                           ["online_security", "online_backup", "device_prot_plan",
-                                            "premium_support"]) >= 3, 1.0).otherwise(0.0),
-            **{f"payment_method_{m}": F.col("payment_method").eqNullSafe(F.lit(m)).cast("double")
-               for m in PAYMENT_METHODS},
+            "premium_services": F.when(sum(is_yes(c) for c in PREMIUM_SERVICES) >= 3, 1.0).otherwise(0.0),
+            **{name: F.col(ONE_HOT).eqNullSafe(F.lit(v)).cast("double") for name, v in self._levels().items()},
         })
         out = self.parts["city"].transform(out)
         te: TargetEncoderModel = self.parts["target"]
@@ -73,16 +110,16 @@ class PreprocessorModel:
                                       suffix="_ord")
         out = geo.count_within(out, "latitude", "longitude", self.reference_points, 10.0,
                                name="neighbors_within_10km")
-        medians: MedianModel = self.parts["medians"]
-        out = medians.transform(out, suffix="_filled")
+        out = self.parts["income"].transform(out)
+        out = self.parts["medians"].transform(out, suffix="_filled")
         cols = {}
-        for c in FEATURES:
+        for c in [*self.inputs, "senior"]:
             if c in TARGET_ENCODED:
                 cols[c] = F.col(f"{c}_te")
             elif c in features.ORDINAL_LEVELS:
                 cols[c] = F.coalesce(F.col(f"{c}_ord").cast("double"), F.lit(-1.0))
             elif f"{c}_filled" in out.columns:
-                cols[c] = F.col(f"{c}_filled")
+                cols[c] = F.coalesce(F.col(f"{c}_filled"), F.lit(0.0))
             elif c == "neighbors_within_10km":
                 cols[c] = F.coalesce(F.col(c).cast("double"), F.lit(self.params["neighbors_median"]))
             else:
@@ -90,35 +127,73 @@ class PreprocessorModel:
         keep = [c for c in ("customer_id", "split", "target", "fold") if c in df.columns]
         return out.select(*keep, *[v.alias(k) for k, v in cols.items()])
 
+    def _filled(self, x: DataFrame) -> DataFrame:
+        """Missing ages predicted, all of them binned."""
+        known = F.col("age_NA")
+        if self.ages is not None:
+            x = self.ages.transform(age_assembler().transform(x))
+            known = F.coalesce(known, F.greatest(F.lit(AGE_RANGE[0]), F.least(F.lit(AGE_RANGE[1]), F.col("_age"))))
+        x = x.withColumn("age_NA", known).drop("_age_inputs", "_age", "senior")
+        return self.parts["ages"].transform(x, out="age_NA").withColumn("age_NA", F.coalesce(F.col("age_NA").cast("double"),
+                                                                                             F.lit(-1.0)))
+
     def save(self, path: str) -> None:
         spark = SparkSession.getActiveSession()
         for name, part in self.parts.items():
             part.save(os.path.join(path, name))
         self.reference_points.write.mode("overwrite").parquet(os.path.join(path, "reference_points"))
-        spark.createDataFrame([(json.dumps(self.params),)], "p string").coalesce(1).write.mode("overwrite").text(
+        if self.ages is not None:
+            self.ages.write().overwrite().save(os.path.join(path, "age_forest"))
+        self.anomalies.save(os.path.join(path, "anomaly_forest"))
+        params = {**self.params, "age_forest": self.ages is not None}
+        spark.createDataFrame([(json.dumps(params),)], "p string").coalesce(1).write.mode("overwrite").text(
             os.path.join(path, "params"))
 
     @staticmethod
     def load(path: str) -> "PreprocessorModel":
         spark = SparkSession.getActiveSession()
-        parts = {n: FittedModel.load(os.path.join(path, n)) for n in ("city", "target", "medians")}
+        parts = {n: FittedModel.load(os.path.join(path, n)) for n in PARTS}
         params = json.loads(spark.read.text(os.path.join(path, "params")).first()[0])
-        return PreprocessorModel(parts, params, spark.read.parquet(os.path.join(path, "reference_points")))
+        ages = RandomForestRegressionModel.load(os.path.join(path, "age_forest")) if params["age_forest"] else None
+        return PreprocessorModel(parts, params, spark.read.parquet(os.path.join(path, "reference_points")), ages,
+                                 IsolationForestModel.load(os.path.join(path, "anomaly_forest")))
 
 
-def fit_preprocessor(train: DataFrame) -> PreprocessorModel:
+PARTS = ("city", "target", "levels", "income", "medians", "ages", "scales")
+AGE_RANGE = (18.0, 80.0)
+
+
+def age_assembler() -> VectorAssembler:
+    return VectorAssembler(inputCols=AGE_INPUTS, outputCol="_age_inputs")
+
+
+def fit_preprocessor(train: DataFrame, age_trees: int = 50, anomaly_trees: int = 500) -> PreprocessorModel:
     """Learns the preprocessing from training rows (which carry ``fold``)."""
     parts: dict[str, FittedModel] = {
         "city": features.collapse_rare(train, "city", 20),
         "medians": features.MedianImputer(NUMERIC_INPUTS).fit(train),
+        "levels": features.one_hot(train, ONE_HOT),
+        "income": nearest_donors(train, "latitude", "longitude", "median_income"),
     }
-    grouped = parts["city"].transform(train)
-    parts["target"] = features.target_encode(grouped, TARGET_ENCODED)
+    parts["target"] = features.target_encode(parts["city"].transform(train), TARGET_ENCODED)
     points = cut_lineage(train.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
                          .select("latitude", "longitude"))
     counted = geo.count_within(train.select("latitude", "longitude"), "latitude", "longitude", points, 10.0, "n")
     neighbors_median = counted.agg(F.percentile(F.col("n").cast("double"), F.lit(0.5))).first()[0] or 0.0
-    return PreprocessorModel(parts, {"neighbors_median": neighbors_median}, points)
+    prep = PreprocessorModel(parts, {"neighbors_median": neighbors_median}, points, None)
+    # Later steps learn from what the earlier ones return; the training rows pass each of them once.
+    x = cut_lineage(prep._encoded(train, training=True))
+    known = x.where("age_NA IS NOT NULL")
+    if not known.isEmpty():
+        prep.ages = RandomForestRegressor(
+            featuresCol="_age_inputs", labelCol="age_NA", predictionCol="_age", numTrees=age_trees, maxDepth=10,
+            featureSubsetStrategy="all", seed=42).fit(age_assembler().transform(known))
+    parts["ages"] = features.quantile_bin(known, "age_NA", AGE_BINS)
+    x = cut_lineage(prep._filled(x))
+    prep.anomalies = fit_isolation_forest(x, prep.inputs, trees=anomaly_trees)
+    parts["scales"] = features.standard_scale(
+        x.withColumn(FLAG, (prep.anomalies.score_column(x) > F.lit(prep.anomalies.cutoff)).cast("double")), prep.features)
+    return prep
 
 
 def class_weight_column(df: DataFrame, pos_weight: float, label: str = "target") -> DataFrame:
@@ -135,13 +210,14 @@ def positive_weight(train: DataFrame, label: str = "target") -> float:
 class ChurnModel:
     """Preprocessing plus a fitted Spark ML classifier, saved together."""
 
-    def __init__(self, prep: PreprocessorModel, classifier: PipelineModel):
+    def __init__(self, prep: PreprocessorModel, classifier: PipelineModel, scaled: bool = False):
         self.prep = prep
         self.classifier = classifier
+        self.scaled = scaled
 
     def score(self, rows: DataFrame, threshold: float = 0.5) -> DataFrame:
         """(customer_id, probability, prediction) for every input row."""
-        x = self.prep.transform(rows)
+        x = self.prep.transform(rows, scaled=self.scaled)
         scored = self.classifier.transform(x)
         prob = vector_to_array(F.col("probability"))[1]
         keep = [c for c in ("split", "target") if c in x.columns]
@@ -154,8 +230,10 @@ class ChurnModel:
 
     @staticmethod
     def load(path: str) -> "ChurnModel":
-        return ChurnModel(PreprocessorModel.load(os.path.join(path, "preprocessing")),
-                          PipelineModel.load(os.path.join(path, "classifier")))
+        classifier = PipelineModel.load(os.path.join(path, "classifier"))
+        # Networks are trained on scaled inputs, trees need none.
+        return ChurnModel(PreprocessorModel.load(os.path.join(path, "preprocessing")), classifier,
+                          isinstance(classifier.stages[-1], MultilayerPerceptronClassificationModel))
 
 
 def gbt(max_iter: int = 60, max_depth: int = 4, step_size: float = 0.1, subsampling_rate: float = 0.8,
@@ -164,18 +242,35 @@ def gbt(max_iter: int = 60, max_depth: int = 4, step_size: float = 0.1, subsampl
                          maxDepth=max_depth, stepSize=step_size, subsamplingRate=subsampling_rate, seed=seed)
 
 
-def train_classifier(train: DataFrame, estimator=None, pos_weight: float | None = None) -> ChurnModel:
-    """Fits preprocessing and a weighted classifier on ``train`` (rows with ``fold``)."""
-    prep = fit_preprocessor(train)
-    x = cut_lineage(prep.transform(train, training=True))
+def assembler(prep: PreprocessorModel) -> VectorAssembler:
+    return VectorAssembler(inputCols=prep.features, outputCol="features", handleInvalid="keep")
+
+
+def train_classifier(train: DataFrame, estimator=None, pos_weight: float | None = None,
+                     prep: PreprocessorModel | None = None) -> ChurnModel:
+    """Fits preprocessing, unless given, and a classifier on ``train`` (rows with ``fold``).
+
+    Trees weight the positive class, networks see it repeated: they know no weights.
+    """
+    prep = prep or fit_preprocessor(train)
+    estimator = estimator or gbt()
+    scaled = isinstance(estimator, MultilayerPerceptronClassifier)
+    x = cut_lineage(prep.transform(train, training=True, scaled=scaled))
     w = positive_weight(train) if pos_weight is None else pos_weight
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
-    from pyspark.ml import Pipeline
+    x = oversample_positives(x, w) if scaled else class_weight_column(x, w)
+    return ChurnModel(prep, Pipeline(stages=[assembler(prep), estimator]).fit(x), scaled)
+
 
-    model = Pipeline(stages=[assembler, estimator or gbt()]).fit(class_weight_column(x, w))
-    return ChurnModel(prep, model)
+def oversample_positives(df: DataFrame, weight: float, key: str = "customer_id") -> DataFrame:
+    """Repeats each positive row about ``weight`` times (floor, plus one more
+    for a hashed share equal to the fraction), balancing the classes for
+    learners without a weight column."""
+    whole, frac = math.floor(weight), weight - math.floor(weight)
+    extra = (hash_uniform("oversample", F.col(key)) < F.lit(frac)).cast("int")
+    reps = F.when(F.col("target") == 1, F.lit(whole) + extra).otherwise(F.lit(1))
+    return df.withColumn("_rep", F.explode(F.sequence(F.lit(1), F.greatest(reps, F.lit(1))))).drop("_rep")
 
 
 def mlp(layers: Sequence[int], seed: int = 42, max_iter: int = 200) -> MultilayerPerceptronClassifier:
-    return MultilayerPerceptronClassifier(featuresCol="scaled", labelCol="target", layers=list(layers),
+    return MultilayerPerceptronClassifier(featuresCol="features", labelCol="target", layers=list(layers),
                                           seed=seed, maxIter=max_iter)

@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.operators import cleaning, evaluation, models, sampling
+from churnscope.operators.publishing import ModelStore
 from churnscope.plans import ingest
 from churnscope.plans.features import prepared
 from churnscope.plans.inbox import INBOX, inbox_schema
 from churnscope.plans.views import census_income, full
-from churnscope.session import cut_lineage, exists, work_dir
+from churnscope.session import cut_lineage, work_dir
 from churnscope.streaming.inbox import InboxStream, upsert_latest
 
 
@@ -79,8 +80,21 @@ def cross_validate_auc(spark: SparkSession, data_dir: str, k: int = 5) -> DataFr
     return spark.createDataFrame(rows, "fold int, rows bigint, roc_auc double")
 
 
-def model_path(spark: SparkSession, data_dir: str) -> str:
-    return work_dir(spark, "churn_model", data_dir)
+def model_store(spark: SparkSession, data_dir: str) -> ModelStore:
+    """Where the final models of ``data_dir`` are kept."""
+    return ModelStore(spark, work_dir(spark, "churn_model", data_dir))
+
+
+def model_path(spark: SparkSession, data_dir: str) -> str | None:
+    """Folder of the final model, or None before the first fit."""
+    return model_store(spark, data_dir).published()
+
+
+def save_and_publish(model: models.ChurnModel, store: ModelStore) -> str:
+    path = store.new_version()
+    model.save(path)
+    store.publish(path)
+    return path
 
 
 def fit_final_model(spark: SparkSession, data_dir: str) -> models.ChurnModel:
@@ -88,19 +102,14 @@ def fit_final_model(spark: SparkSession, data_dir: str) -> models.ChurnModel:
     data = modelling_frame(spark, data_dir)
     fit_rows = with_folds(data.filter(F.col("split").isin("train", "dev")))
     model = models.train_classifier(fit_rows)
-    path = model_path(spark, data_dir)
-    model.save(path)
-    # Written last, so that a model whose saving broke off is never loaded.
-    spark.range(1).write.mode("overwrite").parquet(f"{path}/complete")
+    save_and_publish(model, model_store(spark, data_dir))
     return model
 
 
 def load_or_fit(spark: SparkSession, data_dir: str) -> models.ChurnModel:
-    path = model_path(spark, data_dir)
-    if exists(spark, f"{path}/complete/_SUCCESS"):
-        return models.ChurnModel.load(path)
-    fit_final_model(spark, data_dir)
-    return models.ChurnModel.load(path)
+    if model_path(spark, data_dir) is None:
+        fit_final_model(spark, data_dir)
+    return models.ChurnModel.load(model_path(spark, data_dir))
 
 
 def train_final_model(spark: SparkSession, data_dir: str) -> DataFrame:
