@@ -19,10 +19,14 @@ def customers(spark, small_dir):
     return cut_lineage(modelling.modelling_frame(spark, small_dir))
 
 
+def quick_preprocessor(train):
+    return models.fit_preprocessor(train, age_trees=5, anomaly_trees=20)
+
+
 @pytest.fixture(scope="module")
 def fitted(customers):
     train = cut_lineage(modelling.with_folds(customers.where("split = 'train'")))
-    return train, models.fit_preprocessor(train, age_trees=5, anomaly_trees=20)
+    return train, quick_preprocessor(train)
 
 
 def test_donors_equal_a_full_search(spark):
@@ -106,7 +110,7 @@ def test_winner_is_saved_as_judged(spark, customers, scratch):
     store = ModelStore(spark, scratch)
     parameters = {"boosted": {"max_iter": 5, "max_depth": 2, "step_size": 0.3, "subsampling_rate": 1.0},
                   "network": {"max_iter": 20, "first_layer": 4, "second_layer": 0}}
-    rows = training.compare_and_publish(customers, parameters, store).collect()
+    rows = training.compare_and_publish(customers, parameters, store, quick_preprocessor).collect()
     assert len(rows) == 6
     dev = {r.family: r.roc_auc for r in rows if r.split == "dev"}
     winner = "boosted" if dev["boosted"] >= dev["network"] else "network"
@@ -141,14 +145,15 @@ def test_refitted_model_is_published_only_if_no_worse(spark, customers, fitted,
     saved = models.train_classifier(train, weak, prep=prep)
     judged = customers.where("split = 'test'")
     store = ModelStore(spark, scratch)
-    better = refitting.refit(customers.where("split != 'test'"), judged, saved, "saved", 9, store).collect()
-    by_name = {r.model: r for r in better}
+    history = customers.where("split != 'test'")
+    fit = lambda rows: models.train_classifier(rows, models.gbt(max_iter=5), prep=prep)
+    by_name = {r.model: r for r in refitting.refit(history, judged, saved, "saved", 9, store, fit).collect()}
     no_worse = by_name["refitted"].roc_auc >= by_name["saved"].roc_auc
     assert (by_name["refitted"].published, by_name["saved"].published) == (no_worse, not no_worse)
     assert (store.published() == "saved") == (not no_worse)
     # A history that teaches the opposite gives a worse model.
-    wrong = customers.where("split != 'test'").withColumn("target", 1 - F.col("target"))
-    worse = {r.model: r for r in refitting.refit(wrong, judged, saved, "saved", 9, store).collect()}
+    wrong = history.withColumn("target", 1 - F.col("target"))
+    worse = {r.model: r for r in refitting.refit(wrong, judged, saved, "saved", 9, store, fit).collect()}
     assert worse["saved"].published and store.published() == "saved"
-    one_outcome = refitting.refit(customers.where("split != 'test'"), judged.where("target = 0"), saved, "saved", 9, store)
+    one_outcome = refitting.refit(history, judged.where("target = 0"), saved, "saved", 9, store, fit)
     assert all(r.roc_auc is None and r.published == (r.model == "saved") for r in one_outcome.collect())
