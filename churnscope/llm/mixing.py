@@ -32,6 +32,8 @@ MAX_REPEAT = 3
 CLASSES = 8
 #: Random offsets tried per source.
 OFFSETS = 16
+#: Hash slices per source and size class. Positions hang on their number, so it is no setting of the session.
+SLICES = 256
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], max_repeat: int) -> DataFrame:
@@ -58,17 +60,15 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], max_repeat: int)
 
 
 def plan_mix(docs: DataFrame, size: Column, key: str = "doc_id", source: str = "source",
-             weights: Sequence[float] = WEIGHTS, max_repeat: int = MAX_REPEAT, slices: int | None = None
+             weights: Sequence[float] = WEIGHTS, max_repeat: int = MAX_REPEAT, slices: int = SLICES
              ) -> DataFrame:
     """How often to take each document: key, size, source_size, target, copies.
 
     One row per input row. Documents of size 0 carry nothing and are taken 0
     times; rows with a null source form a source of their own; rows with equal
-    or null keys are numbered in any order among themselves, which changes no
-    total. The offset and the order within a source hang on the source and the
+    or null keys are laid out by size, and those of equal size are alike. The offset and the order within a source hang on the source and the
     key alone, so reruns agree. An empty table gives an empty plan.
     """
-    slices = slices or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(key).alias("_key"), F.col(source).alias("_source"), size.alias("size"))
     # Sizes take a pass over the texts: they are kept, the texts are not read again.
     rows = cut_lineage(rows).withColumns({
@@ -86,7 +86,7 @@ def plan_mix(docs: DataFrame, size: Column, key: str = "doc_id", source: str = "
         F.coalesce(F.sum(F.when(filled, F.col("_rows"))).over(earlier), F.lit(0)).alias("_offset"))
     offsets = offsets.alias("o").join(targets.alias("t"), F.col("o._source").eqNullSafe(F.col("t._source"))).select(
         "o.*", "source_size", "target")
-    local = Window.partitionBy("_source", "_class", "_slice").orderBy("_key")
+    local = Window.partitionBy("_source", "_class", "_slice").orderBy("_key", "size")
     numbered = rows.withColumn("_row", F.row_number().over(local) - 1)
     joined = numbered.alias("n").join(
         offsets.alias("o"),

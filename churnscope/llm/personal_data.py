@@ -5,13 +5,16 @@ use possessive repeats and start only where a run of their characters starts:
 time stays in proportion to the text, also in runs of thousands of digits.
 
 Kinds: e-mail addresses, IPv4 addresses, payment cards (Luhn), phone numbers,
-and bank accounts (IBAN, remainder 1 modulo 97). A span's score begins with
+bank accounts (IBAN, remainder 1 modulo 97), national identity numbers (Spanish
+with their check letter, French with their key modulo 97) and access keys, known
+by their issuers' fixed prefixes and lengths. A span's score begins with
 its kind's prior and moves with words nearby: 'call' speaks for a phone number,
 'version' against an IP address.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,7 +52,10 @@ _IBAN = "|".join(rf"(?:{countries})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}"
 
 @dataclass(frozen=True)
 class Kind:
-    """One kind of personal data; ``gate`` is a cheap test that texts without it fail."""
+    """One kind of personal data.
+
+    ``gate`` is text that every span holds; where there is none, ``hint`` is a cheap pattern found in every span.
+    """
 
     name: str
     gate: str
@@ -58,6 +64,7 @@ class Kind:
     speaks_for: str
     speaks_against: str
     floor: float = 0.0
+    hint: str = "[0-9]{2}|[0-9][ -][0-9]"
 
 
 KINDS = (
@@ -73,6 +80,10 @@ KINDS = (
          0.8, r"(?i)call|phone|tel|mobile|fax|whatsapp", r"(?i)score|points"),
     Kind("iban", "", rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{_IBAN})(?![A-Za-z0-9])",
          0.9, r"(?i)iban|bank|account|konto|cuenta|compte", r"(?i)example", 0.5),
+    Kind("national_id", "", r"(?<![A-Za-z0-9])(?:[0-9XYZ][0-9]{7}-?[A-Z]|(?<![0-9]\x20)[12](?:\x20?[0-9]){14})(?![A-Za-z0-9])",
+         0.7, r"(?i)\bdni\b|\bnie\b|\bnir\b|s[ée]cu|identi|passport", r"(?i)order|serial|isbn|tracking", 0.5),
+    Kind("access_key", "", r"(?<![A-Za-z0-9_])(?:A[KS]IA[0-9A-Z]{16}|gh[opsru]_[A-Za-z0-9]{36}|AIza[A-Za-z0-9_-]{35})(?![A-Za-z0-9_-])",
+         0.9, r"(?i)key|token|secret|credential", r"(?i)example", 0.3, "A[KS]IA|gh[opsru]_|AIza"),
 )
 #: Kinds whose spans are always reported, whatever their context says.
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -107,40 +118,75 @@ def _valid_iban(value: Column) -> Column:
     return F.length(plain).between(15, 34) & (F.aggregate(F.split(moved, ""), F.lit(0), step) == 1)
 
 
-CHECKS = {"ip": _valid_ip, "card": _valid_card, "phone": _valid_phone, "iban": _valid_iban}
+def _valid_national_id(value: Column) -> Column:
+    """Spanish: the letter is the number's remainder modulo 23. French: number and two-digit key add up to 97."""
+    plain = F.translate(value, "XYZ -", "012")
+    letter = F.substring(F.lit("TRWAGMYFPDXBNJZSQVHLCKE"), (F.substring(plain, 1, 8).try_cast("int") % 23 + 1), F.lit(1))
+    french = F.substring(plain, 1, 13).try_cast("long") % 97 + F.substring(plain, 14, 2).try_cast("long") == 97
+    return F.when(value.rlike("[A-Z]$"), F.right(value, F.lit(1)) == letter).otherwise(french)
+
+
+CHECKS = {"ip": _valid_ip, "card": _valid_card, "phone": _valid_phone, "iban": _valid_iban,
+          "national_id": _valid_national_id}
 _SPAN = "array<struct<start:int,rank:int,kind:string,end:int,value:string,score:double>>"
 
 
+def _named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _sum(numbers: Column, first: Column, count: Column) -> Column:
+    return F.aggregate(F.slice(numbers, first + 1, count), F.lit(0), lambda total, n: total + n)
+
+
+def _grouped(numbers: Column) -> Column:
+    """Sums of 64 neighbours each."""
+    return F.transform(F.sequence(F.lit(0), F.shiftright(F.size(numbers) - 1, 6)),
+                       lambda group: _sum(numbers, group * 64, F.lit(64)))
+
+
+def _sum_before(sums: Sequence[Column], place: Column) -> Column:
+    """The sum of the first ``place`` numbers, from the numbers, sums of 64 of them, sums of 64 such sums, and so on."""
+    total = F.lit(0)
+    for level, numbers in enumerate(sums):
+        end = F.shiftright(place, 6 * level)
+        first = F.shiftleft(F.shiftright(end, 6), 6) if level < len(sums) - 1 else F.lit(0)
+        total = total + _sum(numbers, first, end - first)
+    return total
+
+
 def spans_of(text: Column, kind: Kind, rank: int) -> Column:
     """Confirmed spans of one kind, in code points, end exclusive.
 
     Marking every match and splitting at the marks leaves gaps and matches in
-    turn; a running sum of their lengths gives the positions in one pass.
+    turn. A match starts where the pieces before it end; their lengths are
+    summed in groups, so a text of many thousand matches takes no long sums.
     """
     pieces = F.split(F.regexp_replace(text, kind.pattern, f"{_MARK}$0{_MARK}"), _MARK, -1)
     empty = F.array().cast(_SPAN)
 
     def found(parts: Column) -> Column:
-        def step(state: Column, n: Column) -> Column:
-            gap, value = F.element_at(parts, n - 1), F.element_at(parts, n)
-            start = state["at"] + F.length(gap)
-            near = F.concat_ws(" ", F.right(gap, F.lit(CONTEXT)), F.left(F.element_at(parts, n + 1), F.lit(CONTEXT)))
+        def span(n: Column, start: Column) -> Column:
+            value = F.element_at(parts, n)
+            near = F.concat_ws(" ", F.right(F.element_at(parts, n - 1), F.lit(CONTEXT)),
+                               F.left(F.element_at(parts, n + 1), F.lit(CONTEXT)))
             score = (F.lit(kind.prior) + F.when(near.rlike(kind.speaks_for), 0.1).otherwise(0.0)
                      - F.when(near.rlike(kind.speaks_against), 0.5).otherwise(0.0))
-            span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), F.lit(kind.name).alias("kind"),
+            return F.struct(start.alias("start"), F.lit(rank).alias("rank"), F.lit(kind.name).alias("kind"),
                             (start + F.length(value)).alias("end"), value.alias("value"), score.alias("score"))
-            valid = CHECKS[kind.name](value) if kind.name in CHECKS else F.lit(True)
-            return F.struct((start + F.length(value)).alias("at"),
-                            F.when(valid & (score >= kind.floor), F.concat(state["spans"], F.array(span).cast(_SPAN)))
-                            .otherwise(state["spans"]).alias("spans"))
 
         # Even places hold the matches.
-        return F.aggregate(F.sequence(F.lit(2), F.size(parts) - 1, F.lit(2)),
-                           F.struct(F.lit(0).alias("at"), empty.alias("spans")), step)["spans"]
-
-    # A one-element transform names the pieces, so that they are cut once.
-    cut = F.flatten(F.transform(F.array(pieces), lambda parts: F.when(F.size(parts) > 2, found(parts)).otherwise(empty)))
-    gate = F.contains(text, F.lit(kind.gate)) if kind.gate else text.rlike("[0-9]{2}|[0-9][ -][0-9]")
+        places = F.sequence(F.lit(2), F.size(parts) - 1, F.lit(2))
+        if kind.name in CHECKS:
+            places = F.filter(places, lambda n: CHECKS[kind.name](F.element_at(parts, n)))
+        spans = _named(F.transform(parts, F.length), lambda lengths: _named(_grouped(lengths), lambda sums: _named(
+            _grouped(sums), lambda tops: F.transform(places, lambda n: _named(
+                _sum_before([lengths, sums, tops], n - 1), lambda start: span(n, start))))))
+        return (F.filter(spans, lambda s: s["score"] >= kind.floor) if kind.floor else spans).cast(_SPAN)
+
+    cut = _named(pieces, lambda parts: F.when(F.size(parts) > 2, found(parts)).otherwise(empty))
+    gate = F.contains(text, F.lit(kind.gate)) if kind.gate else text.rlike(kind.hint)
     return F.when(gate, cut).otherwise(empty)
 
 
@@ -153,9 +199,11 @@ def find_personal_data(docs: DataFrame, text: str = "text", kinds: tuple[Kind, .
     # The mark itself may occur in a text: any other control character is as long and matches as little.
     whole = F.coalesce(F.col(text), F.lit(""))
     clean = F.when(F.contains(whole, F.lit(_MARK)), F.translate(whole, _MARK, "\x02")).otherwise(whole)
-    with_text = docs.withColumn("_clean", clean)
-    found = [spans_of(F.col("_clean"), k, i) for i, k in enumerate(kinds)]
-    return with_text.withColumn(name, F.array_sort(F.concat(*found))).drop("_clean")
+    # A name that no column of ``docs`` has.
+    scratch = "_".join(["_clean", *docs.columns])
+    with_text = docs.withColumn(scratch, clean)
+    found = [spans_of(F.col(f"`{scratch}`"), k, i) for i, k in enumerate(kinds)]
+    return with_text.withColumn(name, F.array_sort(F.concat(*found))).drop(scratch)
 
 
 def listing(spans: Column) -> Column:
