@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnscope.operators import cleaning, evaluation, models, sampling
+from churnscope.operators import cleaning, evaluation, features, models, sampling
 from churnscope.operators.publishing import ModelStore
 from churnscope.plans import ingest
 from churnscope.plans.features import prepared
@@ -148,7 +148,8 @@ def _inbox_scorer(model: models.ChurnModel):
 
 def scored_stream(spark: SparkSession, data_dir: str, on_scores=None, name: str = "inbox_scoring") -> InboxStream:
     model = load_or_fit(spark, data_dir)
-    stream = InboxStream(spark, work_dir(spark, name, data_dir), scorer=_inbox_scorer(model), on_scores=on_scores)
+    stream = InboxStream(spark, work_dir(spark, name, data_dir), scorer=_inbox_scorer(model), on_scores=on_scores,
+                         levels=features.ORDINAL_LEVELS)
     stream.run(data_dir, inbox_schema(spark, data_dir), file_glob=f"{INBOX}.parquet")
     return stream
 

@@ -15,7 +15,7 @@ never rereads landed rows.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -97,17 +97,20 @@ class InboxStream:
 
     Writes under ``out_root``: ``landed`` (raw rows), ``registry`` (first
     arrival per file), ``clean`` (first-landing rows, exact repeats removed,
-    typed), ``quarantine`` (rows that cannot be typed) and, when a
+    typed), ``quarantine`` (rows that cannot be typed
+    or hold none of a column's ``levels``) and, when a
     ``scorer`` is given, ``scores`` — all partitioned by ``batch_id``.
     """
 
     def __init__(self, spark: SparkSession, out_root: str,
                  scorer: Callable[[DataFrame], DataFrame] | None = None,
-                 on_scores: Callable[[DataFrame, int], None] | None = None):
+                 on_scores: Callable[[DataFrame, int], None] | None = None,
+                 levels: dict[str, Sequence[str]] | None = None):
         self.spark = spark
         self.root = out_root.rstrip("/")
         self.scorer = scorer
         self.on_scores = on_scores
+        self.levels = levels
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -146,7 +149,7 @@ class InboxStream:
             firsts = firsts.join(earlier, same, "left_anti")
         self._write(firsts, "clean_raw", batch_id)
         fresh = self.spark.read.parquet(f"{self.path('clean_raw')}/batch_id={batch_id}")
-        valid, rejected = validate_input(fresh)
+        valid, rejected = validate_input(fresh, levels=self.levels)
         self._write(valid, "clean", batch_id)
         self._write(rejected, "quarantine", batch_id)
         if self.scorer is not None:

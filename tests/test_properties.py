@@ -189,6 +189,17 @@ def test_validation_rejects_untypable_rows(spark):
     assert got == [("", "customer_id"), ("b", "monthly_charge")]
 
 
+def test_validation_rejects_numbers_out_of_range_and_unknown_levels(spark):
+    # Made-up scoring rows: two numbers too large for their types, and a contract that is not offered.
+    rows = [("a", "30", "12.50", "One Year"), ("b", "99999999999", "1", None), ("c", "1", "123456789012.00", "Two Year"),
+            ("d", "1", "1", "Weekly"), ("e", "1e3", "1", " "), ("f", "9" * 60, "1", "One Year")]
+    df = spark.createDataFrame(rows, "customer_id string, age string, monthly_charge string, contract string")
+    valid, rejected = validate_input(df, levels={"contract": ["Month-to-Month", "One Year", "Two Year"]})
+    assert [r[0] for r in valid.collect()] == ["a"]
+    assert {r["customer_id"]: r["failed_column"] for r in rejected.collect()} == {
+        "b": "age", "c": "monthly_charge", "d": "contract", "e": "age", "f": "age"}
+
+
 def test_saved_model_reloads_with_identical_scores(spark, small_dir):
     model = modelling.fit_final_model(spark, small_dir)
     rows = modelling.scoring_rows(modelling.full(spark, small_dir))
