@@ -12,6 +12,9 @@ Both sides are therefore reduced to distinct coordinates first (a count,
 or the k smallest keys per coordinate, found with a salted two-level
 top-k), so a hot coordinate becomes one row rather than a hot join key.
 
+Radius counts add up whole cubes inside the radius and open only those that
+its edge cuts, so a dense city costs no more than a village.
+
 Nearest-neighbour searches expand the radius geometrically; a query is
 finished once its k-th candidate lies inside the searched radius, which
 guarantees no closer point was missed.
@@ -20,8 +23,9 @@ guarantees no closer point was missed.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnscope.functions.columns import EARTH_RADIUS_KM, haversine_km, unit_vector
@@ -31,6 +35,8 @@ from churnscope.session import cut_lineage
 OFFSETS = [-1, 0, 1]
 HALF_CIRCUMFERENCE_KM = math.pi * EARTH_RADIUS_KM
 SALT_BUCKETS = 64
+#: Cubes of at most this many places are compared place by place; others are halved, this often at most.
+FEW_PLACES, DEEPEST = 64, 20
 
 
 def chord(radius_km: float) -> float:
@@ -68,6 +74,57 @@ def pairs_within(queries: DataFrame, points: DataFrame, radius_km: float,
     return joined.withColumn("distance_km", dist).filter(F.col("distance_km") <= F.lit(radius_km))
 
 
+def _in_radii(df: DataFrame, lat: str, lon: str, prefix: str, radius_km: float) -> DataFrame:
+    """``df`` with its 3-D position in units of the radius."""
+    return df.withColumns({f"{prefix}{axis}": value / chord(radius_km)
+                           for axis, value in zip("xyz", unit_vector(F.col(lat), F.col(lon)))})
+
+
+def _cells(prefix: str, level: int) -> list[Column]:
+    """The cube of a position: its side is the radius, halved ``level`` times."""
+    return [F.floor(F.col(f"{prefix}{axis}") * 2.0 ** level).cast("long").alias(f"_c{axis}") for axis in "xyz"]
+
+
+def _sum_within(coords: DataFrame, places: DataFrame, radius_km: float) -> DataFrame:
+    """(q_lat, q_lon, _c): the sum of ``_n`` over the places within the radius of each coordinate.
+
+    Cubes that lie wholly within the radius count by their totals. Of those cut by its edge,
+    cubes of few places are compared place by place, the others opened into
+    eight smaller ones. Work per coordinate thus stays bounded however dense the places are.
+    """
+    places = cut_lineage(_in_radii(places, "p_lat", "p_lon", "_p", radius_km))
+    cube, query = ["_cx", "_cy", "_cz"], ["q_lat", "q_lon"]
+    asked = _in_radii(coords, *query, "_q", radius_km)
+    open_cubes, sums = _probe_cells(asked.select("*", *_cells("_q", 0))), []
+    for level in range(DEEPEST + 1):
+        totals = places.groupBy(*_cells("_p", level)).agg(F.sum("_n").alias("_total"), F.count(F.lit(1)).alias("_places"))
+        side = 0.5 ** level
+        near, far = F.lit(0.0), F.lit(0.0)
+        for axis in "xyz":
+            below = F.col(f"_c{axis}") * side - F.col(f"_q{axis}")
+            near += F.greatest(below, -below - side, F.lit(0.0)) ** 2
+            far += F.greatest(F.abs(below), F.abs(below + side)) ** 2
+        # The margins are far wider than rounding errors; cubes between them are looked into.
+        found = open_cubes.join(bounded_broadcast(totals), cube).where(near <= 1 + 1e-9).withColumn("_inside", far <= 1 - 1e-9)
+        crowded = ~F.col("_inside") & (F.col("_places") > FEW_PLACES)
+        deeper = level < DEEPEST and not totals.where(F.col("_places") > FEW_PLACES).isEmpty()
+        if deeper:
+            found = cut_lineage(found)
+            deeper = not found.where(crowded).isEmpty()
+        sums.append(found.where("_inside").select(*query, F.col("_total").alias("_c")))
+        compared = found.where(~F.col("_inside") & ~crowded if deeper else ~F.col("_inside"))
+        distance = haversine_km(*[F.col(c) for c in (*query, "p_lat", "p_lon")])
+        sums.append(compared.select(*query, *cube).join(places.select("p_lat", "p_lon", "_n", *_cells("_p", level)), cube)
+                    .where(distance <= radius_km).select(*query, F.col("_n").alias("_c")))
+        if not deeper:
+            break
+        half = [F.explode(F.array(F.col(c) * 2, F.col(c) * 2 + 1)).alias(c) for c in cube]
+        open_cubes = found.where(crowded).drop("_total", "_places", "_inside")
+        for c, halves in zip(cube, half):
+            open_cubes = open_cubes.select(*[x for x in open_cubes.columns if x != c], halves)
+    return reduce(DataFrame.unionByName, sums).groupBy(*query).agg(F.sum("_c").alias("_c"))
+
+
 def count_within(queries: DataFrame, lat: str, lon: str, points: DataFrame, radius_km: float,
                  name: str = "neighbors") -> DataFrame:
     """Adds ``name``: points of ``points`` within ``radius_km`` of each query
@@ -77,7 +134,7 @@ def count_within(queries: DataFrame, lat: str, lon: str, points: DataFrame, radi
         F.col(lat).alias("p_lat"), F.col(lon).alias("p_lon")).agg(F.count(F.lit(1)).alias("_n"))
     coords = queries.filter(F.col(lat).isNotNull() & F.col(lon).isNotNull()).select(
         F.col(lat).alias("q_lat"), F.col(lon).alias("q_lon")).distinct()
-    counts = pairs_within(coords, ref, radius_km).groupBy("q_lat", "q_lon").agg(F.sum("_n").alias("_c"))
+    counts = _sum_within(coords, ref, radius_km)
     # One coordinate can hold a large share of the rows, so the counts (at
     # most one row per distinct coordinate) are broadcast when that bound is
     # small enough, instead of shuffling every row on the coordinate.

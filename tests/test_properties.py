@@ -4,6 +4,7 @@ import math
 import os
 import tempfile
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -38,6 +39,18 @@ def test_radius_count_matches_brute_force_on_edge_cases(spark):
         assert got[k] == want, k
 
 
+def test_radius_count_in_a_dense_city(spark):
+    draw = np.random.default_rng(9)
+    # Made-up places: a city of two kilometres, its surroundings, and 500 customers at one address.
+    city, around = draw.normal((34.0, -118.0), 0.01, (1500, 2)), draw.normal((34.0, -118.0), 0.15, (1500, 2))
+    places = np.vstack([city, around, np.repeat([[34.05, -118.05]], 500, axis=0)]).round(5)
+    points = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(places)], "id long, lat double, lon double")
+    got = geo.count_within(points, "lat", "lon", points, 10.0).orderBy("id").toPandas()["neighbors"]
+    lat, lon = np.radians(places).T
+    half = np.sin((lat[:, None] - lat) / 2) ** 2 + np.cos(lat[:, None]) * np.cos(lat) * np.sin((lon[:, None] - lon) / 2) ** 2
+    assert (got == (2 * 6371 * np.arcsin(np.sqrt(half)) <= 10).sum(axis=1)).all()
+
+
 def test_nearest_other_matches_brute_force(spark):
     rows = [(f"k{i:02d}", 30 + (i * 7919 % 97) / 40.0, -120 + (i * 104729 % 89) / 40.0) for i in range(60)]
     rows += [("k99", rows[0][1], rows[0][2])]  # a second customer at the same place
@@ -211,7 +224,6 @@ def test_saved_model_reloads_with_identical_scores(spark, small_dir):
 
 
 def test_phik_recovers_bivariate_normal_correlation():
-    import numpy as np
 
     from churnscope.operators.association import _phik_pair
 
