@@ -1,9 +1,8 @@
 """Robust locally weighted regression (Cleveland, 1979) of a per-value rate.
 
-The data is first reduced on the cluster to one row per distinct value of
-the feature (capped at ``max_points`` equal-width bins), so the smoother
-sees a bounded table whatever the row count; the fit itself runs in one
-pandas task over that table.
+The data is first reduced on the cluster to one row for each short stretch of
+the feature's range, so the fit, which runs in one pandas task, sees a table
+of bounded size whatever the number of rows and values.
 """
 
 from __future__ import annotations
@@ -13,8 +12,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnscope.operators.profiling import equal_width_bin, value_range
-
 
 def lowess(x: np.ndarray, y: np.ndarray, frac: float = 2 / 3, iterations: int = 3) -> np.ndarray:
     """Fitted values at ``x``: tricube-weighted local lines over the
@@ -22,7 +19,7 @@ def lowess(x: np.ndarray, y: np.ndarray, frac: float = 2 / 3, iterations: int =
     n = len(x)
     if n == 0:
         return np.array([])
-    k = max(2, min(n, int(np.ceil(frac * n))))
+    k = min(n, max(2, int(np.ceil(frac * n))))
     robust = np.ones(n)
     fitted = np.array(y, dtype=float)
     for _ in range(iterations + 1):
@@ -48,19 +45,19 @@ def lowess(x: np.ndarray, y: np.ndarray, frac: float = 2 / 3, iterations: int =
     return fitted
 
 
-def rate_trend(df: DataFrame, column: str, target: str = "target", max_points: int = 1000,
+def rate_trend(df: DataFrame, column: str, target: str = "target", points: int = 1000,
                frac: float = 2 / 3, iterations: int = 3) -> DataFrame:
-    """(x, customers, churn_rate, smoothed) per distinct value of ``column``;
-    rates are unweighted by group size in the fit."""
-    data = df.filter(F.col(column).isNotNull())
-    x = F.col(column).cast("double")
-    distinct = data.select(column).distinct().limit(max_points + 1).count()
-    if distinct > max_points:
-        lo, hi = value_range(data, column)
-        b = equal_width_bin(x, lo, hi, max_points)
-        x = F.lit(lo) + (b + F.lit(0.5)) * F.lit((hi - lo) / max_points)
-    rates = data.groupBy(x.alias("x")).agg(F.count(F.lit(1)).cast("long").alias("customers"),
-                                          F.avg(F.col(target).cast("double")).alias("churn_rate"))
+    """(x, customers, churn_rate, smoothed), at most one row for each of ``points`` equal stretches of the range.
+
+    ``x`` is the mean of a stretch's values, so values further apart than a
+    stretch stand for themselves. Rates are unweighted by customers in the fit.
+    """
+    data = df.filter(F.col(column).isNotNull()).withColumn("_x", F.col(column).cast("double"))
+    low, high = data.agg(F.min("_x"), F.max("_x")).first()
+    width = ((high - low) / points if low is not None else 0) or 1.0
+    stretch = F.least(F.floor((F.col("_x") - F.lit(low)) / F.lit(width)), F.lit(points - 1))
+    rates = data.groupBy(stretch.alias("_stretch")).agg(
+        F.avg("_x").alias("x"), F.count(F.lit(1)).alias("customers"), F.avg(F.col(target).cast("double")).alias("churn_rate"))
 
     def smooth(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("x")
@@ -68,5 +65,6 @@ def rate_trend(df: DataFrame, column: str, target: str = "target", max_points: i
         out["smoothed"] = lowess(pdf["x"].to_numpy(float), pdf["churn_rate"].to_numpy(float), frac, iterations)
         return out
 
-    return rates.withColumn("_all", F.lit(0)).groupBy("_all").applyInPandas(
+    # A group of ``points`` rows at most.
+    return rates.drop("_stretch").withColumn("_all", F.lit(0)).groupBy("_all").applyInPandas(
         smooth, "x double, customers bigint, churn_rate double, smoothed double")

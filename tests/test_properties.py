@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnscope.functions.columns import hash_uniform
-from churnscope.operators import evaluation, features, geo, ranking, sampling
+from churnscope.operators import evaluation, features, geo, ranking, sampling, smoothing
 from churnscope.operators.integrity import validate_input
 from churnscope.plans import inbox, modelling, splits
 from churnscope.streaming.inbox import InboxStream, upsert_latest
@@ -223,8 +223,19 @@ def test_saved_model_reloads_with_identical_scores(spark, small_dir):
     assert (abs(before["probability"].to_numpy() - after["probability"].to_numpy()) < 1e-12).all()
 
 
-def test_phik_recovers_bivariate_normal_correlation():
+def test_rate_trend_follows_values_whatever_their_number(spark):
+    rows = spark.range(20_000).select((F.col("id") % 50).alias("few"), (F.col("id") / 7).alias("many"), F.lit(3).alias("one"),
+                                      (F.xxhash64("id") % 50 < F.col("id") % 50).cast("int").alias("target"))
+    few = smoothing.rate_trend(rows, "few").orderBy("x").toPandas()
+    assert few["x"].tolist() == list(range(50)) and (few["customers"] == 400).all()
+    assert np.allclose(few["smoothed"], smoothing.lowess(few["x"].to_numpy(), few["churn_rate"].to_numpy()))
+    many = smoothing.rate_trend(rows, "many", points=100).toPandas()
+    assert len(many) == 100 and many["customers"].sum() == 20_000
+    assert [r.x for r in smoothing.rate_trend(rows, "one").collect()] == [3.0]
+    assert smoothing.rate_trend(rows.where("few < 0"), "few").collect() == []
+
 
+def test_phik_recovers_bivariate_normal_correlation():
     from churnscope.operators.association import _phik_pair
 
     rng = np.random.default_rng(0)
