@@ -146,7 +146,7 @@ def _inbox_scorer(model: models.ChurnModel):
     return score
 
 
-def scored_stream(spark: SparkSession, data_dir: str, on_scores=None, name: str = "inbox_scoring") -> InboxStream:
+def scored_stream(spark: SparkSession, data_dir: str, on_scores=None, name: str = "scored_inbox") -> InboxStream:
     model = load_or_fit(spark, data_dir)
     stream = InboxStream(spark, work_dir(spark, name, data_dir), scorer=_inbox_scorer(model), on_scores=on_scores,
                          levels=features.ORDINAL_LEVELS)
@@ -164,8 +164,8 @@ def upsert_latest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest score per customer, merged batch by batch from the scoring stream."""
     target = work_dir(spark, "latest_scores", data_dir)
 
-    def merge(scores: DataFrame, batch_id: int) -> None:
-        upsert_latest(target, scores.drop("churn_label").withColumnRenamed("arrived_at", "scored_at"))
+    def merge(scores: DataFrame, afresh: bool) -> None:
+        upsert_latest(target, scores.drop("churn_label").withColumnRenamed("arrived_at", "scored_at"), afresh=afresh)
 
-    scored_stream(spark, data_dir, on_scores=merge, name="inbox_scoring_latest")
+    scored_stream(spark, data_dir, on_scores=merge, name="scored_inbox_latest")
     return spark.read.parquet(target).select("customer_id", "source_file", "scored_at", "probability", "prediction")

@@ -174,6 +174,34 @@ def test_inbox_stream_survives_restart_and_replay(spark, small_dir):
                                   batch.sort_values(key).reset_index(drop=True))
 
 
+def test_first_landing_after_a_later_one_wins_whatever_the_batches(spark, scratch):
+    # Made-up scoring rows. File f lands at 9:00 and again, with other rows, at 12:00; customer c is in the later landing only.
+    row = lambda file, hour, customer, age="30": (file, f"2026-01-05 {hour}:00:00", customer, age, "0")
+    early = [row("f", "09", "a"), row("f", "09", "a"), row("f", "09", "b", "n/a")]
+    late = [row("f", "12", "a", "31"), row("f", "12", "c"), row("g", "12", None), row("g", "12", "d", None)]
+    schema = "source_file string, arrived_at timestamp, customer_id string, age string, churn_label string"
+
+    def land(folder, *parts):
+        stream = InboxStream(
+            spark, f"{scratch}/{folder}/out", lambda rows: rows.select(
+                "source_file", "customer_id", "arrived_at", F.lit(0.9).alias("probability"), F.lit(1).alias("prediction")),
+            lambda scores, afresh: upsert_latest(f"{scratch}/{folder}/latest", scores.withColumnRenamed(
+                "arrived_at", "scored_at"), afresh=afresh))
+        for part in parts:
+            rows = spark.createDataFrame(part, schema.replace("timestamp", "string"))
+            rows.withColumn("arrived_at", F.to_timestamp("arrived_at")).coalesce(1).write.mode("append").parquet(
+                f"{scratch}/{folder}/in")
+            stream.run(f"{scratch}/{folder}/in", schema)
+        latest = spark.read.parquet(f"{scratch}/{folder}/latest")
+        return [sorted(map(str, df.collect())) for df in (
+            stream.read("clean"), stream.read("quarantine"), stream.read("scores"),
+            latest.select("customer_id", "source_file", "scored_at"))]
+
+    once = land("once", early + late)
+    assert [len(t) for t in once] == [2, 2, 2, 2]
+    assert once == land("in_order", early, late, early) == land("reversed", late, early)
+
+
 def test_upsert_is_idempotent_and_order_free(spark):
     rows = [("c1", "f1", "2026-01-01 00:00:00", 0.1, 0), ("c1", "f2", "2026-01-02 00:00:00", 0.9, 1),
             ("c2", "f1", "2026-01-01 00:00:00", 0.4, 0)]
