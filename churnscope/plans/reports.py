@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.functions.columns import to_double
-from churnscope.operators import profiling
+from churnscope.operators import cleaning, patterns, profiling
 from churnscope.operators.views import FULL_COLUMNS
 from churnscope.plans.views import COHORT_SQL, cohort, full
+from churnscope.session import cut_lineage
 from churnscope.sources.tables import SCHEMAS
 
 CROSSTAB_COLUMNS = ["internet_type", "offer", "payment_method", "contract"]
@@ -117,6 +118,13 @@ def k_prototypes(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     return out.select("customer_id", "cluster", "cost")
 
 
+def churn_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Combinations of up to three customer traits that leave more often than their parts."""
+    rows = cleaning.prepare_features(full(spark, data_dir))
+    texts = [c for c, t in rows.dtypes if t == "string" and c not in ("customer_id", "city")]
+    return patterns.churn_patterns(cut_lineage(rows.select("target", *texts)), texts)
+
+
 def top_revenue_customers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` highest-revenue customers; Spark plans this as a per-task
     top-k followed by one merge of k rows per task."""
