@@ -15,9 +15,11 @@ import json
 import math
 import os
 from collections.abc import Sequence
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -89,6 +91,7 @@ class IsolationForestModel:
         self.sample_size = sample_size
         self.cutoff = cutoff
 
+    @cached_property
     def _arrays(self):
         n = self.nodes.sort_values(["tree", "node"])
         trees = []
@@ -99,7 +102,7 @@ class IsolationForestModel:
 
     def score_column(self, df: DataFrame) -> Column:
         """The anomaly score of ``df``'s rows, in (0, 1]; missing inputs count as 0."""
-        forest = df.sparkSession.sparkContext.broadcast(self._arrays())
+        forest = df.sparkSession.sparkContext.broadcast(self._arrays)
         norm = float(average_path([self.sample_size])[0]) or 1.0
 
         @F.pandas_udf("double")
@@ -112,7 +115,7 @@ class IsolationForestModel:
 
     def save(self, path: str) -> None:
         spark = SparkSession.getActiveSession()
-        spark.createDataFrame(self.nodes).coalesce(1).write.mode("overwrite").parquet(os.path.join(path, "nodes"))
+        spark.createDataFrame(pa.Table.from_pandas(self.nodes, preserve_index=False)).coalesce(1).write.mode("overwrite").parquet(os.path.join(path, "nodes"))
         params = {"features": self.features, "sample_size": self.sample_size, "cutoff": self.cutoff}
         spark.createDataFrame([(json.dumps(params),)], "params string").coalesce(1).write.mode("overwrite").text(
             os.path.join(path, "params"))
@@ -122,7 +125,7 @@ class IsolationForestModel:
         spark = SparkSession.getActiveSession()
         params = json.loads(spark.read.text(os.path.join(path, "params")).first()[0])
         # As many rows as the forest has nodes: trees x (2 x sample_size - 1) at most.
-        return IsolationForestModel(params["features"], spark.read.parquet(os.path.join(path, "nodes")).toPandas(),
+        return IsolationForestModel(params["features"], spark.read.parquet(os.path.join(path, "nodes")).toArrow().to_pandas(),
                                     params["sample_size"], params["cutoff"])
 
     def score(self, df: DataFrame, key: str = "customer_id") -> DataFrame:
@@ -152,7 +155,7 @@ def fit_isolation_forest(train: DataFrame, features: Sequence[str], key: str = "
     depth_limit = int(math.ceil(math.log2(max(psi, 2))))
     nodes = members.groupBy("tree").applyInPandas(_grow(list(features), depth_limit, seed), NODE_SCHEMA)
     # The forest is bounded by trees x (2 x sample_size - 1) nodes.
-    model = IsolationForestModel(features, nodes.toPandas(), psi)
+    model = IsolationForestModel(features, nodes.toArrow().to_pandas(), psi)
     cutoff = model.score(train, key).agg(
         F.percentile_approx("anomaly_score", 1.0 - contamination, 1_000_000)).first()[0]
     model.cutoff = cutoff
