@@ -10,7 +10,6 @@ probability mean what it says.
 
 from __future__ import annotations
 
-import sys
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,13 +27,14 @@ SAMPLE = 600
 BITS = 18
 EPOCHS = 3
 UNDETERMINED = "und"
-_LETTER = np.array([chr(c).isalpha() for c in range(sys.maxunicode + 1)])
+#: Unicode has no letters from U+40000 on.
+_LETTER = np.array([chr(c).isalpha() for c in range(0x40000)])
 
 
 def grams(text: str | None) -> np.ndarray:
     """Hashes of the 1- to 3-grams of a text's letters; other characters part words."""
     codes = np.frombuffer((text or "").lower().encode("utf-32-le", "replace"), dtype=np.uint32)
-    letter = _LETTER[codes]
+    letter = _LETTER[np.minimum(codes, len(_LETTER) - 1)]
     if not letter.any():
         return np.zeros(0, dtype=np.uint32)
     codes = np.where(letter, codes, np.uint32(32))
