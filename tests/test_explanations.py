@@ -11,7 +11,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from churnscope.operators import trees
-from churnscope.operators.anomaly import fit_isolation_forest
+from churnscope.operators.anomaly import average_path, complete_tree, fit_isolation_forest, total_path
 
 FEATURES = ["a", "b", "c", "d"]
 
@@ -64,3 +64,12 @@ def test_contributions_sum_to_the_probability(spark, points, monkeypatch):
     phi = trees.shapley_values(ready, ready.where("id < 20"), FEATURES, boosted, probability=True, key="id").toPandas()
     assert len(phi) == 1200 and (phi[phi["feature"] == "d"]["phi"] == 0).all()
     assert np.allclose(phi.groupby("id")["phi"].sum(), chance - chance[chance.index < 20].mean())
+
+
+def test_complete_tree_keeps_path_lengths():
+    # Made-up tree: the left way ends at once, the right one after two more splits.
+    feature, threshold = np.array([0, -1, 1, -1, 0, -1, -1]), np.array([0.5, 0, 2.0, 0, 3.0, 0, 0])
+    left, right, size = np.array([1, -1, 3, -1, 5, -1, -1]), np.array([2, -1, 4, -1, 6, -1, -1]), np.array([9, 4, 5, 1, 4, 3, 1])
+    rows = np.array([[0.0, 9.0], [0.5, 1.0], [2.0, 2.0], [3.0, np.inf], [np.nan, np.nan]])
+    want = np.array([1, 2, 3, 3, 3]) + average_path(np.array([4, 1, 3, 1, 1]))
+    assert total_path([complete_tree(feature, threshold, left, right, size)], rows) == pytest.approx(want)
