@@ -51,6 +51,17 @@ def test_radius_count_in_a_dense_city(spark):
     assert (got == (2 * 6371 * np.arcsin(np.sqrt(half)) <= 10).sum(axis=1)).all()
 
 
+def test_radius_count_is_the_same_without_broadcasts(spark, monkeypatch):
+    # Made-up places on a grid, some of them shared.
+    points = spark.createDataFrame([(i, 30 + i % 17 / 20, -120 + i % 13 / 20) for i in range(300)], "id int, lat double, lon double")
+    count = lambda: geo.count_within(points, "lat", "lon", points, 10.0)
+    plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+    want, few = sorted(count().collect()), plan(count())
+    monkeypatch.setattr(geo, "BROADCAST_PLACES", 10)
+    assert sorted(count().collect()) == want
+    assert "strategy=broadcast" in few and "strategy=broadcast" not in plan(count())
+
+
 def test_nearest_other_matches_brute_force(spark):
     rows = [(f"k{i:02d}", 30 + (i * 7919 % 97) / 40.0, -120 + (i * 104729 % 89) / 40.0) for i in range(60)]
     rows += [("k99", rows[0][1], rows[0][2])]  # a second customer at the same place
