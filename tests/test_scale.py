@@ -1,8 +1,20 @@
 """Operators over dense or wide data: exact results from work that stays bounded for each row."""
 
+from collections import Counter
+from itertools import combinations
+
 from pyspark.sql import functions as F
 
-from churnscope.operators import geo
+from churnscope.operators import association, geo
+
+
+def test_cells_of_column_pairs_are_counted_in_the_tasks(spark):
+    columns = ("b", "a", "c")
+    rows = [(f"level {i % 3}", f"city {i * 7919 % 450}", "<null>" if i % 5 else "x") for i in range(900)]
+    counted = association.cell_counts(spark.createDataFrame(rows, columns).repartition(4))
+    want = Counter((x, r[columns.index(x)], y, r[columns.index(y)]) for r in rows for x, y in combinations(sorted(columns), 2))
+    assert {tuple(r)[:4]: r["o"] for r in counted.collect()} == want
+    assert "Generate" not in counted._jdf.queryExecution().toString()
 
 
 def test_search_for_neighbours_starts_nearer_in_a_dense_city(spark):
