@@ -6,6 +6,7 @@ from itertools import combinations
 from pyspark.sql import functions as F
 
 from churnscope.operators import association, geo
+from churnscope.operators.integrity import validate_input, validation_summary
 
 
 def test_cells_of_column_pairs_are_counted_in_the_tasks(spark):
@@ -29,3 +30,17 @@ def test_search_for_neighbours_starts_nearer_in_a_dense_city(spark):
     found = {r["customer_id"]: r["neighbor_id"] for r in geo.nearest_other(df, "customer_id", "lat", "lon").collect()}
     assert found["v1"] == "v2" and found["v2"] == "v1" and len(found) == len(places)
     assert all(found[f"k{i:04d}"] in (f"k{i - 1:04d}", f"k{i + 1:04d}") for i in range(900))
+
+
+def test_scoring_cells_are_matched_once(spark):
+    # Made-up cells: numbers in unusual forms, blanks of all kinds, and text that is no number.
+    good = {"5": 5, " 7 ": 7, "+8.": 8, "-3.9": -3, ".5": 0, "-.5": 0, "1.": 1, "0012": 12, "2147483647": 2147483647, "12.9999999": 13, "": None, " \t": None, None: None}
+    bad = ["2147483648", "1e3", "n/a", "\t5", "5\t", ".", "-", "1.2.3", "5 5", "12345678901234567890"]
+    cells = [*good, *bad]
+    df = spark.createDataFrame([(str(i), c, "f") for i, c in enumerate(cells)], "customer_id string, age string, source_file string")
+    valid, rejected = validate_input(df)
+    assert {int(r["customer_id"]): r["age"] for r in valid.collect()} == dict(enumerate(good.values()))
+    assert [r["age"] for r in rejected.orderBy(F.col("customer_id").cast("int")).collect()] == bad
+    assert tuple(validation_summary(df).first()) == ("f", len(cells), len(good), len(bad))
+    # Rows that passed the check are typed without matching their numbers again.
+    assert "[+-]" not in valid.select("age")._jdf.queryExecution().optimizedPlan().toString().splitlines()[0]
