@@ -44,3 +44,11 @@ def test_scoring_cells_are_matched_once(spark):
     assert tuple(validation_summary(df).first()) == ("f", len(cells), len(good), len(bad))
     # Rows that passed the check are typed without matching their numbers again.
     assert "[+-]" not in valid.select("age")._jdf.queryExecution().optimizedPlan().toString().splitlines()[0]
+
+
+def test_exploded_places_are_not_gathered_to_be_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(geo, "BROADCAST_PLACES", 2)
+    places = spark.createDataFrame([(38.0 + i / 1000, -121.0) for i in range(9)], "lat double, lon double").repartition(3)
+    near = geo.pairs_within(places.toDF("q_lat", "q_lon"), places.toDF("p_lat", "p_lon"), 0.12)
+    assert near.count() == 9 + 2 * 8
+    assert "Broadcast" not in near._jdf.queryExecution().executedPlan().toString()
