@@ -64,6 +64,17 @@ def test_preprocessing_yields_complete_features_and_reloads(customers, fitted, s
     assert again.items() <= rows.items()
 
 
+def test_training_rows_pass_the_preprocessing_once(fitted):
+    train, prep = fitted
+    known, afresh = (prep.transform(rows, training=True) for rows in (train, train.select("*")))
+    assert "Join" in afresh._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in known._jdf.queryExecution().optimizedPlan().toString()
+    want = {r.customer_id: r for r in afresh.collect()}
+    for r in known.collect():
+        assert r.asDict() == pytest.approx(want.pop(r.customer_id).asDict())
+    assert not want
+
+
 def test_last_stage_probability_is_that_of_the_model(fitted):
     train, prep = fitted
     model = models.train_classifier(train, models.gbt(max_iter=6, max_depth=2), prep=prep)
