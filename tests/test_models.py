@@ -1,6 +1,7 @@
 """Preprocessing, parameter search, model choice and publishing."""
 
 import math
+import threading
 
 import numpy as np
 import pytest
@@ -75,6 +76,24 @@ def test_training_rows_pass_the_preprocessing_once(fitted):
     assert not want
 
 
+def test_folds_are_fitted_at_the_same_time(spark, small_dir, monkeypatch):
+    together = threading.Barrier(3, timeout=120)
+
+    class Guess:
+        def score(self, rows):
+            return rows.select("customer_id", "target", (F.col("tenure_months") / 100).alias("probability"))
+
+    def fit(rows):
+        together.wait()
+        return Guess()
+
+    monkeypatch.setattr(models, "train_classifier", fit)
+    rows = {r.fold: r for r in modelling.cross_validate_auc(spark, small_dir, k=3).collect()}
+    assert sorted(rows) == [-1, 0, 1, 2]
+    assert rows[-1].rows == sum(rows[i].rows for i in range(3))
+    assert rows[-1].roc_auc == pytest.approx(np.mean([rows[i].roc_auc for i in range(3)]))
+
+
 def test_last_stage_probability_is_that_of_the_model(fitted):
     train, prep = fitted
     model = models.train_classifier(train, models.gbt(max_iter=6, max_depth=2), prep=prep)
