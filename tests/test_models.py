@@ -5,6 +5,7 @@ import threading
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from churnscope.operators import models
@@ -124,6 +125,26 @@ def test_search_moves_towards_good_trials():
     assert np.mean(scores[-20:]) > np.mean(scores[:8]) + 0.3
 
 
+def test_a_trial_fits_its_later_folds_at_the_same_time(spark, monkeypatch):
+    rows = spark.createDataFrame([(float(i % 2), Vectors.dense(i % 2, i)) for i in range(8)], ["target", "features"])
+    rows = rows.withColumn("weight", F.lit(1.0))
+    together, fits = threading.Barrier(2, timeout=20), []
+
+    class Waiting:
+        def fit(self, fit_rows):
+            fits.append(fit_rows)
+            if len(fits) > 1:
+                together.wait()
+            return models.gbt(max_iter=1, max_depth=1, subsampling_rate=1.0).fit(fit_rows)
+
+    monkeypatch.setattr(training, "estimator", lambda *_: Waiting())
+    folds = [{"boosted": (rows, rows)}] * 3
+    assert training._run_trial(folds, "boosted", {}, None) == ("boosted", "complete", 1.0, [1.0] * 3, {})
+    fits.clear()
+    assert training._run_trial(folds, "boosted", {}, 1.1) == ("boosted", "pruned", None, [1.0], {})
+    assert len(fits) == 1
+
+
 def test_search_resumes_and_is_summarised(spark, small_dir, scratch):
     first = training.tune_hyperparameters(spark, small_dir, trials=2, folds=2, out_dir=scratch).collect()
     both = training.tune_hyperparameters(spark, small_dir, trials=4, folds=2, out_dir=scratch)
